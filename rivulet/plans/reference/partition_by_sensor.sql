@@ -1,0 +1,2 @@
+-- the rows themselves are unchanged
+SELECT seq, id, timestamp, temperature FROM sensor_readings
