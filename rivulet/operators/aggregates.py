@@ -47,6 +47,13 @@ def best_rank(value: str = "temperature", order: str = "seq"):
     )
 
 
+def best_record(value: str = "temperature", order: str = "seq", record: list[str] | None = None):
+    """The value maximised by a running "max by": rank first, then the record."""
+    record = record or RECORD
+    return F.struct(best_rank(value, order).alias("rank"),
+                    F.struct(*[F.col(c) for c in record]).alias("rec"))
+
+
 def running_max_by(df: DataFrame, key: str = "id", order: str = "seq",
                    value: str = "temperature", record: list[str] | None = None,
                    slices: int | None = None, initial: DataFrame | None = None) -> DataFrame:
@@ -56,8 +63,7 @@ def running_max_by(df: DataFrame, key: str = "id", order: str = "seq",
     columns. ``initial`` carries a ``best`` struct per key from earlier input.
     """
     record = record or RECORD
-    best = F.struct(best_rank(value, order).alias("rank"),
-                    F.struct(*[F.col(c) for c in record]).alias("rec"))
+    best = best_record(value, order, record)
     out = running(
         df, [key], [order], [RunningAgg("max", best, inclusive="best")],
         slices=slices, initial=initial,
@@ -93,7 +99,7 @@ def parity_running_sum(df: DataFrame, value: str = "timestamp", order: str = "se
 COUNT_AVG_PARTS = ["n_rows", "n_vals", "sum_vals"]
 
 
-def _count_avg_aggs(value: str) -> list[RunningAgg]:
+def count_avg_aggs(value: str) -> list[RunningAgg]:
     v = F.col(value)
     return [
         RunningAgg("sum", F.lit(1).cast("bigint"), "n_rows", "n_rows_before"),
@@ -113,7 +119,7 @@ def retract_count_avg(df: DataFrame, key: str = "id", order: str = "seq",
     strictly before the current one. ``initial`` carries ``n_rows``,
     ``n_vals`` and ``sum_vals`` per key from earlier input.
     """
-    res = running(df, [key], [order], _count_avg_aggs(value), slices=slices, initial=initial)
+    res = running(df, [key], [order], count_avg_aggs(value), slices=slices, initial=initial)
 
     def mean(s, n):
         return F.when(F.col(n) > 0, F.col(s) / F.col(n))
