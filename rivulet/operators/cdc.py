@@ -184,7 +184,7 @@ def raw_event_text(df: DataFrame) -> DataFrame:
     v = F.parse_json(F.col("value"))
     env = F.coalesce(F.try_variant_get(v, "$.payload", "variant"), v)
     event = F.to_json(
-        F.struct(F.col("topic").alias("topic"), F.try_parse_json(F.col("key")).alias("key"),
+        F.struct(F.col("topic").alias("topic"), F.try_parse_json(F.col("key").cast("string")).alias("key"),
                  env.alias("value")),
         {"ignoreNullFields": "false"},
     )
