@@ -48,25 +48,25 @@ def string_hash_code(col, factor: int = 1) -> Column:
     """Base-31 hash over UTF-16 code units, times ``factor``, as a signed int.
 
     h = sum(u_i * 31^(n-i)) wrapped to 32 bits; the product with ``factor`` is
-    wrapped again. The empty string gives 0 and null gives null. Units are read
-    four hex digits at a time from the UTF-16BE encoding and folded in BIGINT
-    modulo 2^32, so no step can overflow.
+    wrapped again. The empty string gives 0 and null gives null. The string is
+    folded character by character in BIGINT modulo 2^32; a character outside
+    the Basic Multilingual Plane contributes its two surrogate units.
     """
     c = _col(col)
-    units = F.hex(F.encode(c, "UTF-16BE"))
-    n = F.length(units) / 4
-    folded = F.aggregate(
-        F.sequence(F.lit(0), (n - 1).cast("int")),
-        F.lit(0).cast("bigint"),
-        lambda acc, i: F.pmod(
-            acc * 31 + F.conv(F.substring(units, i * 4 + 1, 4), 16, 10).cast("bigint"),
-            F.lit(TWO_32),
-        ),
-    )
-    h = F.when(F.length(units) == 0, F.lit(0).cast("bigint")).otherwise(folded)
+
+    def step(acc, ch):
+        cp = F.ascii(ch).cast("bigint")
+        off = cp - 65536
+        high = F.lit(0xD800) + F.shiftright(off, 10)
+        low = F.lit(0xDC00) + off.bitwiseAND(F.lit(0x3FF))
+        bmp = F.pmod(acc * 31 + cp, F.lit(TWO_32))
+        pair = F.pmod(F.pmod(acc * 31 + high, F.lit(TWO_32)) * 31 + low, F.lit(TWO_32))
+        return F.when(cp < 65536, bmp).otherwise(pair)
+
+    h = F.when(c == F.lit(""), F.lit(0).cast("bigint")).otherwise(
+        F.aggregate(F.split(c, ""), F.lit(0).cast("bigint"), step))
     scaled = F.pmod(h * F.lit(factor).cast("bigint"), F.lit(TWO_32))
-    signed = F.when(scaled >= TWO_31, scaled - TWO_32).otherwise(scaled)
-    return F.when(c.isNull(), F.lit(None)).otherwise(signed).cast("int")
+    return F.when(scaled >= TWO_31, scaled - TWO_32).otherwise(scaled).cast("int")
 
 
 def double_text(col) -> Column:

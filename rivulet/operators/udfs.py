@@ -21,25 +21,25 @@ def hash_code(col, factor: int = 23) -> Column:
     return string_hash_code(col, factor)
 
 
+HASH_CODE_BODY = """
+CAST(CASE WHEN pmod(h * {factor}, 4294967296) >= 2147483648
+          THEN pmod(h * {factor}, 4294967296) - 4294967296
+          ELSE pmod(h * {factor}, 4294967296) END AS INT)
+"""
+
+HASH_FOLD = """
+(CASE WHEN s = '' THEN CAST(0 AS BIGINT) ELSE aggregate(split(s, ''), CAST(0 AS BIGINT),
+  (acc, ch) -> CASE WHEN ascii(ch) < 65536 THEN pmod(acc * 31 + ascii(ch), 4294967296)
+  ELSE pmod(pmod(acc * 31 + (55296 + shiftright(ascii(ch) - 65536, 10)), 4294967296) * 31
+            + (56320 + ((ascii(ch) - 65536) & 1023)), 4294967296) END) END)
+"""
+
+
 def register_hash_code(spark: SparkSession, name: str = "hash_code", factor: int = 23) -> str:
     """Register ``name(s STRING) -> INT`` for SQL, as a SQL function whose body
     is the native expression (no Python at run time)."""
-    body = (
-        "CASE WHEN s IS NULL THEN NULL ELSE CAST("
-        "CASE WHEN pmod(h * {f}, 4294967296) >= 2147483648 "
-        "THEN pmod(h * {f}, 4294967296) - 4294967296 ELSE pmod(h * {f}, 4294967296) END AS INT) END"
-    )
-    units = "hex(encode(s, 'UTF-16BE'))"
-    h = (
-        f"(CASE WHEN length({units}) = 0 THEN CAST(0 AS BIGINT) ELSE "
-        f"aggregate(sequence(0, CAST(length({units}) / 4 AS INT) - 1), CAST(0 AS BIGINT), "
-        f"(acc, i) -> pmod(acc * 31 + CAST(conv(substring({units}, i * 4 + 1, 4), 16, 10) AS BIGINT), "
-        f"4294967296)) END)"
-    )
-    sql_body = body.replace("h *", f"{h} *").format(f=int(factor))
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN {sql_body}"
-    )
+    body = HASH_CODE_BODY.replace("h *", HASH_FOLD.strip() + " *").format(factor=int(factor))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN {body}")
     return name
 
 
