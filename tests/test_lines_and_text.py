@@ -49,12 +49,15 @@ def test_strict_parse_fails_and_succeeds(spark, tmp_path):
 
 def test_read_sensor_csv_rejects_extra_fields(spark, tmp_path):
     ok = write_tables(str(tmp_path / "ok"), sensor_lines=[
-        (1, "f", "sensor_1,1,2.0"), (2, "f", ""), (3, "f", '"sensor,q",2,3.5'), (4, "f", "s,3,")])
+        (1, "f", "sensor_1,1,2.0"), (2, "f", ""), (3, "f", '"sensor,q",2,3.5'), (4, "f", "s,3,"),
+        (5, "f", " s , 4 ,\t1e1")])
     got = {r.line_id: (r.id, r.timestamp, r.temperature) for r in lines.read_sensor_csv(spark, ok).collect()}
-    assert got == {1: ("sensor_1", 1, 2.0), 3: ("sensor,q", 2, 3.5), 4: ("s", 3, None)}
-    bad = write_tables(str(tmp_path / "bad"), sensor_lines=[(1, "f", "a,1,2.0,z")])
-    with pytest.raises(Exception, match="MALFORMED"):
-        lines.read_sensor_csv(spark, bad).count()
+    assert got == {1: ("sensor_1", 1, 2.0), 3: ("sensor,q", 2, 3.5), 4: ("s", 3, None),
+                   5: (" s ", 4, 10.0)}
+    for bad_line in ["a,x,2.0", "a,1", "a,1,2.0,z"]:
+        bad = write_tables(str(tmp_path / f"bad{len(bad_line)}"), sensor_lines=[(1, "f", bad_line)])
+        with pytest.raises(Exception, match="MALFORMED|malformed"):
+            lines.read_sensor_csv(spark, bad).count()
 
 
 def test_word_count_edges(spark, tmp_path):
