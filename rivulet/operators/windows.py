@@ -63,21 +63,19 @@ def over_rows_count_avg(df: DataFrame, preceding: int = 2, key: str = "id",
         F.row_number().over(w).alias("_rn"),
         F.count(F.lit(1)).over(Window.partitionBy(key, SLICE)).alias("_n"),
         *[F.lag(point, j).over(w).alias(f"_lag{j}") for j in range(1, p + 1)],
-    )
-    tails = (
-        rows.where(F.col("_n") - F.col("_rn") < p)
-        .groupBy(key, SLICE)
-        .agg(F.sort_array(F.collect_list("_pt")).alias("_tail"))
-    )
+    ).withColumn("_gk", F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")))
+    # The last row of a slice carries the slice's last rows in its lags, so
+    # the tails come from the same windowed rows (one shuffle of the input,
+    # read again by this branch) rather than from a second aggregation.
+    last_rows = [F.col(f"_lag{j}") for j in range(p - 1, 0, -1)] + [F.col("_pt")]
+    tails = rows.where(F.col("_rn") == F.col("_n")).select(
+        key, SLICE, F.filter(F.array(*last_rows), lambda x: x.isNotNull()).alias("_tail"))
     hw = Window.partitionBy(key).orderBy(SLICE).rowsBetween(-p, -1)
     halos = tails.select(
-        key, SLICE,
-        F.collect_list("_tail").over(hw).alias("_prev_tails"),
-    ).select(
-        key, SLICE,
-        F.slice(F.reverse(F.flatten("_prev_tails")), 1, p).alias("_halo"),
+        F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")).alias("_gk"),
+        F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(hw))), 1, p).alias("_halo"),
     )
-    joined = rows.join(halos, on=[key, SLICE], how="left")
+    joined = rows.join(halos, on="_gk", how="left")
     prev = []
     for j in range(1, p + 1):
         # the halo lists the rows before the slice, most recent first
