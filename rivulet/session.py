@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(e.g. sc.setCheckpointDir(...)) or pass explicit output paths"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(e.g. sc.setCheckpointDir(...)) or pass explicit output paths"
+            )
+        # a single-machine session has no shared storage to name: use a
+        # fresh local folder, as tests do
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
