@@ -53,58 +53,104 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_events(spark: SparkSession, data_dir: str, db_table: str, server: str = SERVER,
                   distinct: bool = True) -> DataFrame:
     """Parsed change events of one captured table."""
-    m = _messages(spark, data_dir).where(F.col("topic") == topic_of(db_table, server))
-    m = cdc.data_messages(m, server)
+    return table_events_of(_messages(spark, data_dir), db_table, server, distinct)
+
+
+# ---- message-level transforms (a batch table or a stream of messages) ------
+
+def table_events_of(messages: DataFrame, db_table: str, server: str = SERVER,
+                    distinct: bool = True) -> DataFrame:
+    """Parsed change events of one captured table (topic filter first, so it
+    reaches the scan)."""
+    m = cdc.data_messages(messages.where(F.col("topic") == topic_of(db_table, server)), server)
     if distinct:
         m = cdc.distinct_messages(m)
     return cdc.parse_envelope(m)
 
 
-def _all_events(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
-    m = cdc.distinct_messages(cdc.data_messages(_messages(spark, data_dir), server))
-    return cdc.parse_envelope(m)
+def all_events_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
+    """Parsed change events of every captured table, each message once."""
+    return cdc.parse_envelope(cdc.distinct_messages(cdc.data_messages(messages, server)))
+
+
+def parse_envelope_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
+    return all_events_of(messages, server).select(
+        "topic", "partition", "offset", "op", "before", "after", "ts_ms", "db", "table_name",
+        "log_file", "log_pos", "log_row", "snapshot", "txn_id", "txn_order")
+
+
+def table_filter_of(messages: DataFrame, databases: list[str] | None = None,
+                    tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
+    ev = cdc.filter_tables(all_events_of(messages, server),
+                           databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
+    return ev.select("topic", "partition", "offset", "db", "table_name")
 
 
+def raw_strings_of(messages: DataFrame, databases: list[str] | None = None,
+                   tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
+    m = cdc.distinct_messages(cdc.data_messages(messages, server))
+    e = m.select("*", cdc.envelope(F.col("value")).alias("_e")).select(
+        "*", F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"))
+    kept = cdc.filter_tables(e, databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
+    return cdc.raw_event_text(kept)
+
+
+def flat_json_of(messages: DataFrame, database: str = "factory", server: str = SERVER) -> DataFrame:
+    return cdc.flat_json(all_events_of(messages, server).where(F.col("db") == database))
+
+
+def typed_changelog_of(messages: DataFrame, server: str = SERVER, validator=None) -> DataFrame:
+    return cdc.changelog_rows(table_events_of(messages, "factory.tag", server), TAG, validator)
+
+
+def snapshot_then_log_of(messages: DataFrame, database: str = "factory",
+                         server: str = SERVER) -> DataFrame:
+    ev = all_events_of(messages, server).where(F.col("db") == database)
+    return ev.select("topic", "partition", "offset", "op", cdc.phase(F.col("snapshot")).alias("phase"),
+                     "log_file", "log_pos", "log_row")
+
+
+def json_change_feed_of(messages: DataFrame, databases: list[str] | None = None,
+                        tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
+    dbs = databases or DEFAULT_DATABASES
+    tbls = [t for t in (tables_ or ["factory.work_order"]) if t.split(".", 1)[0] in dbs]
+    topics = [topic_of(t, server) for t in tbls] + [cdc.marker_topic(server)]
+    m = messages.where(F.col("topic").isin(topics))
+    return cdc.distinct_messages(m).select("topic", "partition", "offset", "key", "value")
+
+
+# ---- batch jobs -------------------------------------------------------------
+
 def cdc_parse_envelope(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
     """Typed envelope columns of every change message (markers and
     tombstones skipped, payload wrapper removed)."""
-    return _all_events(spark, data_dir, server).select(
-        "topic", "partition", "offset", "op", "before", "after", "ts_ms", "db", "table_name",
-        "log_file", "log_pos", "log_row", "snapshot", "txn_id", "txn_order")
+    return parse_envelope_of(_messages(spark, data_dir), server)
 
 
 def cdc_table_filter(spark: SparkSession, data_dir: str, databases: list[str] | None = None,
                      tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
     """Change events of the listed databases and ``db.table`` names."""
-    ev = cdc.filter_tables(_all_events(spark, data_dir, server),
-                           databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
-    return ev.select("topic", "partition", "offset", "db", "table_name")
+    return table_filter_of(_messages(spark, data_dir), databases, tables_, server)
 
 
 def cdc_raw_strings(spark: SparkSession, data_dir: str, databases: list[str] | None = None,
                     tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
     """Every change of the selected tables as one JSON string of topic, key
     and value, nothing reshaped."""
-    m = cdc.distinct_messages(cdc.data_messages(_messages(spark, data_dir), server))
-    e = m.select("*", cdc.envelope(F.col("value")).alias("_e")).select(
-        "*", F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"))
-    kept = cdc.filter_tables(e, databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
-    return cdc.raw_event_text(kept)
+    return raw_strings_of(_messages(spark, data_dir), databases, tables_, server)
 
 
 def cdc_flat_json(spark: SparkSession, data_dir: str, database: str = "factory",
                   server: str = SERVER) -> DataFrame:
     """Each change of ``database`` as flat JSON parts: db, table, before and
     after objects without null fields, and the operation spelled out."""
-    ev = _all_events(spark, data_dir, server).where(F.col("db") == database)
-    return cdc.flat_json(ev)
+    return flat_json_of(_messages(spark, data_dir), database, server)
 
 
 def cdc_typed_changelog(spark: SparkSession, data_dir: str, server: str = SERVER,
                         validator=None) -> DataFrame:
     """Changes of the keyless tag table as typed changelog rows."""
-    ev = _table_events(spark, data_dir, "factory.tag", server)
-    return cdc.changelog_rows(ev, TAG, validator)
+    return typed_changelog_of(_messages(spark, data_dir), server, validator)
 
 
 TAG_RETRACT_SQL = """
@@ -126,20 +172,14 @@ def cdc_snapshot_then_log(spark: SparkSession, data_dir: str, database: str = "f
                           server: str = SERVER) -> DataFrame:
     """Every change of ``database`` tagged with its phase (snapshot or log)
     and log position; ordering by position puts each table's snapshot first."""
-    ev = _all_events(spark, data_dir, server).where(F.col("db") == database)
-    return ev.select("topic", "partition", "offset", "op", cdc.phase(F.col("snapshot")).alias("phase"),
-                     "log_file", "log_pos", "log_row")
+    return snapshot_then_log_of(_messages(spark, data_dir), database, server)
 
 
 def cdc_json_change_feed(spark: SparkSession, data_dir: str, databases: list[str] | None = None,
                          tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
     """Messages of the included tables (tombstones included) and all
     transaction markers, with key and value exactly as stored."""
-    dbs = databases or DEFAULT_DATABASES
-    tbls = [t for t in (tables_ or ["factory.work_order"]) if t.split(".", 1)[0] in dbs]
-    topics = [topic_of(t, server) for t in tbls] + [cdc.marker_topic(server)]
-    m = _messages(spark, data_dir).where(F.col("topic").isin(topics))
-    return cdc.distinct_messages(m).select("topic", "partition", "offset", "key", "value")
+    return json_change_feed_of(_messages(spark, data_dir), databases, tables_, server)
 
 
 def cdc_current_tags(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:

@@ -17,7 +17,7 @@ from rivulet.operators.merge import as_target, current_rows
 from rivulet.plans.cdc import WORK_ORDER, topic_of
 from rivulet.session import configure, new_work_dir
 from rivulet.sinks.console import print_stream
-from rivulet.sources import parse_csv_records, read_table, stream_table
+from rivulet.sources import parse_csv_records, read_kafka, read_table, stream_table
 from rivulet.streaming import steps
 from rivulet.streaming.runner import CarriedState, flush, read_output, run_stateful, run_to_files
 
@@ -220,20 +220,28 @@ def text_file_echo(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return spark.read.schema("line_no bigint, value string").parquet(f"{root}/out")
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Messages of the sensor topic: the ``sensor_lines`` rows whose source is
-    the topic, in line_id order."""
+def _topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                  brokers: str | None = None, topic: str = "sensor",
+                  starting_offsets: str = "latest") -> DataFrame:
+    """Messages of the sensor topic as ``line_id, value``: from Kafka when
+    ``brokers`` is given (``line_id`` is the offset; first start at
+    ``starting_offsets``, later starts resume from the checkpoint), else the
+    ``sensor_lines`` rows whose source is the topic."""
     configure(spark)
+    if brokers:
+        k = read_kafka(spark, brokers, topic, starting_offsets)
+        return k.select(F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
     return stream_table(spark, data_dir, "sensor_lines", max_files) \
-        .where(F.col("source") == F.lit("topic:sensor"))
+        .where(F.col("source") == F.lit("topic:sensor")).select("line_id", "value")
 
 
 def kafka_text_echo(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                    print_lines: bool = False) -> DataFrame:
+                    print_lines: bool = False, brokers: str | None = None,
+                    topic: str = "sensor") -> DataFrame:
     """Message values of the sensor topic as text, unchanged and not
     deduplicated; optionally printed by the executors."""
     root = work_dir or new_work_dir(spark, "kafka-echo")
-    s = _topic_stream(spark, data_dir).select("line_id", "value")
+    s = _topic_stream(spark, data_dir, brokers=brokers, topic=topic)
     if print_lines:
         q = s.writeStream.foreachBatch(print_stream(s)) \
             .option("checkpointLocation", f"{root}/print-checkpoint").trigger(availableNow=True).start()
@@ -243,27 +251,44 @@ def kafka_text_echo(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def kafka_csv_filter_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           sensor: str = "sensor_1") -> DataFrame:
+                           sensor: str = "sensor_1", brokers: str | None = None,
+                           in_topic: str = "sensor", out_topic: str = "sinktest") -> DataFrame:
     """Sensor CSV messages, one sensor kept with SQL, republished as CSV
-    ``id,temperature`` values. A malformed message fails the job."""
+    ``id,temperature`` values (to ``out_topic`` when ``brokers`` is given;
+    at-least-once). A malformed message fails the job."""
+    from rivulet.sinks.kafka import write_kafka
+
     root = work_dir or new_work_dir(spark, "kafka-relay")
-    parsed = parse_csv_records(_topic_stream(spark, data_dir).select("line_id", "value"))
+    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=in_topic))
     parsed.createOrReplaceTempView("sensor_topic")
     kept = spark.sql(f"SELECT line_id, id, temperature FROM sensor_topic WHERE id = '{sensor}'")
     out = kept.select("line_id", F.to_csv(F.struct("id", "temperature")).alias("value"))
-    run_to_files(out, f"{root}/out", f"{root}/checkpoint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
+        if brokers:
+            write_kafka(batch.select("value"), brokers, out_topic)
+        batch.unpersist()
+
+    q = out.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
     return spark.read.schema("line_id bigint, value string").parquet(f"{root}/out")
 
 
 def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                             sensor: str = "sensor_1", jdbc: dict | None = None) -> DataFrame:
+                             sensor: str = "sensor_1", jdbc: dict | None = None,
+                             brokers: str | None = None, topic: str = "sensor") -> DataFrame:
     """Sensor CSV messages, one sensor kept with SQL, appended as
     ``(id, temperature)`` to a table whose columns are NOT NULL. With
     ``jdbc`` (url, table, properties) rows are also appended there."""
     from rivulet.sinks.jdbc import append_not_null
 
     root = work_dir or new_work_dir(spark, "kafka-jdbc")
-    parsed = parse_csv_records(_topic_stream(spark, data_dir).select("line_id", "value"))
+    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=topic))
     parsed.createOrReplaceTempView("sensor_topic_jdbc")
     kept = spark.sql(f"SELECT id, temperature FROM sensor_topic_jdbc WHERE id = '{sensor}'")
     checked = append_not_null(kept, ["id", "temperature"])

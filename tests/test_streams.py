@@ -156,3 +156,18 @@ def test_generic_runner_is_exactly_once_on_replay(spark, readings_parts, tmp_pat
     run_stateful(stream_table(spark, readings_parts, "sensor_readings", 1), steps.retract_count_avg_step(), store)
     again = read_output(spark, store, "rows", "seq bigint, is_add boolean, id string, cnt bigint, avg_temp double")
     assert again.count() == n
+
+
+def test_change_feed_streams_equal_batch(spark, sf0001, tmp_path):
+    from rivulet.plans import cdc_streams
+
+    pairs = [
+        (cdc_streams.cdc_flat_json_stream, cdc.cdc_flat_json),
+        (cdc_streams.cdc_raw_strings_stream, cdc.cdc_raw_strings),
+        (cdc_streams.cdc_typed_changelog_stream, cdc.cdc_typed_changelog),
+        (cdc_streams.cdc_json_change_feed_stream, cdc.cdc_json_change_feed),
+    ]
+    for i, (stream_job, batch_job) in enumerate(pairs):
+        got = stream_job(spark, sf0001, work_dir=str(tmp_path / f"w{i}"))
+        want = batch_job(spark, sf0001)
+        assert_same_rows(rows_of(got, want.columns), rows_of(want))
