@@ -138,15 +138,32 @@ def over_rows_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def upsert_latest_temperature_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
+                                     max_files_per_trigger: int | None = None, connect=None,
+                                     table: str = "sensor_temp") -> DataFrame:
     """Continuously upsert each sensor's latest temperature into the target
     (initially the ``sensor_temp`` table) by id; the reading with the largest
-    seq wins even across micro-batches."""
+    seq wins even across micro-batches. With ``connect`` (a DB-API connection
+    factory) each micro-batch's winners are also upserted into ``table``;
+    replaying a micro-batch writes the same values again."""
     configure(spark)
     store = _store(spark, "upsert-latest", work_dir, [], ["target"])
     initial = as_target(read_table(spark, data_dir, "sensor_temp").select("id", "temp"), "bigint")
-    run_stateful(_readings_stream(spark, data_dir, max_files_per_trigger),
-                 steps.upsert_latest_step(), store, initial={"target": initial})
+    step = steps.upsert_latest_step()
+    if connect is not None:
+        from rivulet.sinks import jdbc
+
+        def step_and_write(batch, batch_id, prev):
+            outputs, states = step(batch, batch_id, prev)
+            winners = batch.where(F.col("temperature").isNotNull()).select(
+                "id", F.col("temperature").alias("temp"), "seq")
+            jdbc.upsert(winners, connect, table, "id", ["temp"], order="seq")
+            return outputs, states
+
+        run_stateful(_readings_stream(spark, data_dir, max_files_per_trigger), step_and_write, store,
+                     initial={"target": initial})
+    else:
+        run_stateful(_readings_stream(spark, data_dir, max_files_per_trigger), step, store,
+                     initial={"target": initial})
     final = store.latest_state(spark, "target")
     return current_rows(final if final is not None else initial)
 

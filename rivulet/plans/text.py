@@ -29,3 +29,11 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count_batch(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Running count per word occurrence, over the whole table at once."""
     return words.running_word_count(_text(spark, data_dir), slices=slices)
+
+
+def word_count_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word count over a folder of plain text files (one row per line)."""
+    from rivulet.sources import read_text
+
+    configure(spark)
+    return words.word_count(read_text(spark, path))
