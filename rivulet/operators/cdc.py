@@ -252,12 +252,14 @@ def keyed_changes(events: DataFrame, image_schema: T.StructType, key: str) -> Da
     before = F.from_json(F.col("before"), image_schema)
     after = F.from_json(F.col("after"), image_schema)
     is_delete = F.col("op") == "d"
-    return events.select(
+    keyed = events.where(F.col("op").isin(*OPS)).select(
         F.when(is_delete, before[key]).otherwise(after[key]).alias(key),
         after.alias("after"),
         is_delete.alias("is_delete"),
         log_order().alias("log"),
     )
+    # an event whose image carries no key value belongs to no row
+    return keyed.where(F.col(key).isNotNull())
 
 
 def apply_changes(events: DataFrame, image_schema: T.StructType, key: str) -> DataFrame:

@@ -13,8 +13,10 @@ WITH m AS (
          TRY_CAST(CASE WHEN json_extract_string(env, '$.op') = 'd' THEN json_extract_string(env, '$.before.device_id')
                        ELSE json_extract_string(env, '$.after.device_id') END AS BIGINT) AS device_id
   FROM e
+  WHERE json_extract_string(env, '$.op') IN ('r', 'c', 'u', 'd')
 ), l AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY f DESC, p DESC, r DESC) AS rn FROM w)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY f DESC, p DESC, r DESC) AS rn FROM w
+                WHERE device_id IS NOT NULL)
   WHERE rn = 1
 )
 SELECT device_id,

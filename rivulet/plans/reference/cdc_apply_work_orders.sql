@@ -13,8 +13,10 @@ WITH m AS (
          TRY_CAST(CASE WHEN json_extract_string(env, '$.op') = 'd' THEN json_extract_string(env, '$.before.order_id')
                        ELSE json_extract_string(env, '$.after.order_id') END AS BIGINT) AS order_id
   FROM e
+  WHERE json_extract_string(env, '$.op') IN ('r', 'c', 'u', 'd')
 ), l AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY f DESC, p DESC, r DESC) AS rn FROM w)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY f DESC, p DESC, r DESC) AS rn FROM w
+                WHERE order_id IS NOT NULL)
   WHERE rn = 1
 )
 SELECT order_id,
