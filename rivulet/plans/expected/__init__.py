@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results of several jobs, stated as SQL (DuckDB dialect).
 
 Each ``<name>.sql`` file computes the result of the job of the same name
 over the tables registered as views under their own names. The test suite

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from rivulet.plans import reference
+from rivulet.plans import expected
 
 TABLES = ["sensor_readings", "sensor_lines", "text_lines", "change_log", "schema_history",
           "sensor_temp"]
@@ -52,7 +52,7 @@ def duckdb_rows(data_dir: str, name: str, columns: list[str]) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    res = con.sql(reference.load(name))
+    res = con.sql(expected.load(name))
     names = res.columns
     idx = [names.index(c) for c in columns]
     return sorted((tuple(_norm(r[i]) for i in idx) for r in res.fetchall()), key=_key)
