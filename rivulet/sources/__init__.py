@@ -5,8 +5,11 @@ from rivulet.sources.text import read_text, read_text_stream
 from rivulet.sources.csv import read_sensor_csv, parse_csv_records
 from rivulet.sources.kafka import read_kafka, kafka_values
 from rivulet.sources.generator import random_walk
+from rivulet.sources.inline import collection, elements
 
 __all__ = [
+    "collection",
+    "elements",
     "kafka_values",
     "parse_csv_records",
     "random_walk",

@@ -43,3 +43,16 @@ def test_python_row_function_over_arrow_batches(spark):
 
     out = map_partitions_python(df, upper, "line_id bigint, value string")
     assert out.where("line_id = 1").first().value == "SENSOR_1,1547718199,35.8"
+
+
+def test_inline_sources_keep_duplicates_and_order(spark):
+    from rivulet.operators.aggregates import parity_running_sum
+    from rivulet.sources import collection, elements
+
+    four = collection(spark, [("sensor_1", 1547718201, 1.1)] * 4,
+                      "id string, timestamp bigint, temperature double")
+    assert four.count() == 4 and [r.seq for r in four.orderBy("seq").collect()] == [1, 2, 3, 4]
+    assert elements(spark, range(1, 11), "int").count() == 10
+    nums = elements(spark, [1, 34, 4, 657, 23])
+    got = parity_running_sum(nums, value="value").orderBy("seq")
+    assert [r.running_sum for r in got.collect()] == [1, 34, 38, 658, 681]
