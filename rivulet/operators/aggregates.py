@@ -34,24 +34,41 @@ def group_count_avg_sql(spark, view: str) -> DataFrame:
     return spark.sql(GROUP_COUNT_AVG_SQL.format(view=view))
 
 
-def best_rank(value: str = "temperature", order: str = "seq"):
-    """Ranking struct for "highest value so far, earliest row on ties".
-
-    Nulls rank below every number; among nulls the earliest row wins.
+def best_record(value: str = "temperature", order: str = "seq", key: str = "id",
+                record: list[str] | None = None):
+    """The value maximised by a running "max by": highest value first, then
+    the earliest row, then the rest of the record.
+
+    Nulls rank below every number; among nulls the earliest row wins. The
+    struct is flat and holds only what the key and the rank do not already
+    give, so comparing two candidates stays cheap.
     """
+    record = record or RECORD
     v = F.col(value)
+    rest = [c for c in record if c not in (key, value, order)]
     return F.struct(
         v.isNotNull().cast("int").alias("has"),
         v.alias("v"),
         (-F.col(order)).alias("neg_order"),
+        *[F.col(c).alias("r_" + c) for c in rest],
     )
 
 
-def best_record(value: str = "temperature", order: str = "seq", record: list[str] | None = None):
-    """The value maximised by a running "max by": rank first, then the record."""
+def best_columns(best: str, value: str = "temperature", order: str = "seq", key: str = "id",
+                 record: list[str] | None = None):
+    """The record columns recovered from a :func:`best_record` struct."""
     record = record or RECORD
-    return F.struct(best_rank(value, order).alias("rank"),
-                    F.struct(*[F.col(c) for c in record]).alias("rec"))
+    cols = []
+    for c in record:
+        if c == key:
+            cols.append(F.col(key))
+        elif c == value:
+            cols.append(F.col(f"{best}.v").alias(c))
+        elif c == order:
+            cols.append((-F.col(f"{best}.neg_order")).alias(c))
+        else:
+            cols.append(F.col(f"{best}.r_{c}").alias(c))
+    return cols
 
 
 def running_max_by(df: DataFrame, key: str = "id", order: str = "seq",
@@ -63,13 +80,13 @@ def running_max_by(df: DataFrame, key: str = "id", order: str = "seq",
     columns. ``initial`` carries a ``best`` struct per key from earlier input.
     """
     record = record or RECORD
-    best = best_record(value, order, record)
+    best = best_record(value, order, key, record)
     out = running(
         df, [key], [order], [RunningAgg("max", best, inclusive="best")],
         slices=slices, initial=initial,
     )
     return out.select(F.col(order).alias("in_" + order),
-                      *[F.col("best.rec." + c).alias(c) for c in record])
+                      *best_columns("best", value, order, key, record))
 
 
 def running_sum(df: DataFrame, key: str = "id", order: str = "seq",

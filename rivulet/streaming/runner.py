@@ -80,7 +80,9 @@ def run_stateful(stream: DataFrame, step: Step, store: CarriedState, available_n
     """Run ``step(batch_df, batch_id, previous_states)`` for every micro-batch.
 
     ``step`` returns ``(outputs, states)``: dicts of DataFrames written as
-    ``out/<name>/batch_id=<id>`` and ``state/<name>/v=<id>``. ``initial``
+    ``out/<name>/batch_id=<id>`` and ``state/<name>/v=<id>``; an optional
+    third element lists DataFrames the step cached, released after the
+    writes. ``initial``
     gives states to use before the first micro-batch.
     """
     initial = initial or {}
@@ -92,13 +94,17 @@ def run_stateful(stream: DataFrame, step: Step, store: CarriedState, available_n
             s = store.state_before(spark, name, batch_id)
             prev[name] = s if s is not None else initial.get(name)
         batch = batch.persist()
+        cached = []
         try:
-            outputs, states = step(batch, batch_id, prev)
+            outputs, states, *extra = step(batch, batch_id, prev)
+            cached = extra[0] if extra else []
             for name, df in outputs.items():
                 df.write.mode("overwrite").parquet(f"{store.output_dir(name)}/batch_id={batch_id}")
             for name, df in states.items():
                 tables.commit(df, store.state_dir(name), version=batch_id)
         finally:
+            for df in cached:
+                df.unpersist()
             batch.unpersist()
 
     w = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", store.checkpoint())
@@ -115,7 +121,7 @@ def flush(spark: SparkSession, store: CarriedState, step: Step, empty_batch: Dat
     the latest states and write its outputs as ``out/<name>_flush``
     (overwritten by a repeated flush, so it is idempotent)."""
     prev = {name: store.latest_state(spark, name) for name in store.states}
-    outputs, _ = step(empty_batch, -1, prev)
+    outputs, _, *_extra = step(empty_batch, -1, prev)
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(store.output_dir(name + "_flush"))
 

@@ -99,31 +99,37 @@ def tumble_count_avg_step(size: int = 10, delay: int = 2):
     State: the clock (largest event time, rows dropped) and open windows."""
 
     def step(batch, _batch_id, prev):
+        spark = batch.sparkSession
         clock, open_ = prev.get("clock"), prev.get("open")
         before = None if clock is None else clock.first()
         prev_max = None if before is None else before["max_ts"]
         prev_dropped = 0 if before is None else before["dropped"]
         marked = windows.with_row_watermark(batch, delay, initial_max=prev_max)
         end = windows.window_end("timestamp", size)
-        late = (end <= F.col("watermark"))
-        kept = marked.where(~F.coalesce(late, F.lit(False)))
-        dropped = marked.where(F.coalesce(late, F.lit(False))).count()
-        part = kept.groupBy("id", end.alias("end")).agg(
+        late = F.coalesce(end <= F.col("watermark"), F.lit(False))
+        # one aggregation yields both the kept partials and the dropped count
+        part = marked.groupBy("id", end.alias("end"), late.alias("late")).agg(
             F.count(F.lit(1)).alias("cnt"), F.count("temperature").alias("n_vals"),
-            F.sum("temperature").alias("sum_vals"))
+            F.sum("temperature").alias("sum_vals"),
+            F.max("timestamp").alias("max_ts")).persist()
+        stats = part.agg(F.sum(F.when(F.col("late"), F.col("cnt")).otherwise(0)).alias("dropped"),
+                         F.max("max_ts").alias("max_ts")).first()
+        kept = part.where(~F.col("late")).drop("late", "max_ts")
         if open_ is not None:
-            part = part.unionByName(open_)
-        merged = part.groupBy("id", "end").agg(
-            F.sum("cnt").alias("cnt"), F.sum("n_vals").alias("n_vals"), F.sum("sum_vals").alias("sum_vals"))
-        batch_max = _scalar(batch, F.max("timestamp"))
-        new_max = max(x for x in (prev_max, batch_max) if x is not None) \
-            if (prev_max is not None or batch_max is not None) else None
+            kept = kept.unionByName(open_)
+        merged = kept.groupBy("id", "end").agg(
+            F.sum("cnt").alias("cnt"), F.sum("n_vals").alias("n_vals"),
+            F.sum("sum_vals").alias("sum_vals"))
+        new_max = max([x for x in (prev_max, stats["max_ts"]) if x is not None], default=None)
         wm = None if new_max is None else new_max - delay
-        closed = merged.where(F.col("end") <= F.lit(wm)) if wm is not None else merged.limit(0)
-        still = merged.where(F.col("end") > F.lit(wm)) if wm is not None else merged
-        spark = batch.sparkSession
-        new_clock = spark.createDataFrame([(new_max, prev_dropped + dropped)], "max_ts bigint, dropped bigint")
-        return {"windows": finish_windows(closed)}, {"clock": new_clock, "open": still}
+        if wm is None:
+            closed, still = merged.limit(0), merged
+        else:
+            closed = merged.where(F.col("end") <= F.lit(wm))
+            still = merged.where(F.col("end") > F.lit(wm))
+        dropped = prev_dropped + int(stats["dropped"] or 0)
+        new_clock = spark.createDataFrame([(new_max, dropped)], "max_ts bigint, dropped bigint")
+        return {"windows": finish_windows(closed)}, {"clock": new_clock, "open": still}, [part]
 
     return step
 
@@ -170,6 +176,9 @@ def over_rows_step(preceding: int = 2, delay: int = 2, flush: bool = False):
             last = tail.groupBy("id").agg(F.max(F.struct("timestamp", "seq")).alias("_last"))
             cands = cands.join(last, "id", "left").where(
                 F.col("_last").isNull() | (F.struct("timestamp", "seq") > F.col("_last"))).drop("_last")
+        # candidates feed the released frames, the new tail and the pending
+        # rows: cache them once per micro-batch
+        cands = cands.persist()
         batch_max = _scalar(rows, F.max("timestamp"))
         new_max = max([x for x in (prev_max, batch_max) if x is not None], default=None)
         if flush:
@@ -185,7 +194,7 @@ def over_rows_step(preceding: int = 2, delay: int = 2, flush: bool = False):
         both = release if tail is None else release.unionByName(tail)
         new_tail = top_rows(both, "id", ["timestamp", "seq"], preceding)
         new_clock = spark.createDataFrame([(new_max,)], "max_ts bigint")
-        return {"rows": frames}, {"clock": new_clock, "pending": keep, "tail": new_tail}
+        return {"rows": frames}, {"clock": new_clock, "pending": keep, "tail": new_tail}, [cands]
 
     return step
 
