@@ -58,17 +58,16 @@ def over_rows_count_avg(df: DataFrame, preceding: int = 2, key: str = "id",
     base = with_slice(src, o1, slices, width)
     point = F.struct(F.col(o1).alias("o1"), F.col(o2).alias("o2"), F.col(value).alias("v"))
     w = Window.partitionBy(key, SLICE).orderBy(o1, o2)
+    # lags and the "is last" lead share one window operator (one sort)
     rows = base.select(
         "*", point.alias("_pt"),
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(key, SLICE)).alias("_n"),
+        F.lead(F.lit(1), 1).over(w).isNull().alias("_last"),
         *[F.lag(point, j).over(w).alias(f"_lag{j}") for j in range(1, p + 1)],
     ).withColumn("_gk", F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")))
     # The last row of a slice carries the slice's last rows in its lags, so
-    # the tails come from the same windowed rows (one shuffle of the input,
-    # read again by this branch) rather than from a second aggregation.
+    # the tails come from the windowed rows themselves.
     last_rows = [F.col(f"_lag{j}") for j in range(p - 1, 0, -1)] + [F.col("_pt")]
-    tails = rows.where(F.col("_rn") == F.col("_n")).select(
+    tails = rows.where(F.col("_last")).select(
         key, SLICE, F.filter(F.array(*last_rows), lambda x: x.isNotNull()).alias("_tail"))
     hw = Window.partitionBy(key).orderBy(SLICE).rowsBetween(-p, -1)
     halos = tails.select(
@@ -76,11 +75,14 @@ def over_rows_count_avg(df: DataFrame, preceding: int = 2, key: str = "id",
         F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(hw))), 1, p).alias("_halo"),
     )
     joined = rows.join(halos, on="_gk", how="left")
+    # rows before this one inside its slice: lags are filled from the nearest
+    # one outwards, so the first missing lag tells how many there are
+    in_slice = sum((F.col(f"_lag{j}").isNotNull().cast("int") for j in range(1, p + 1)), F.lit(0))
     prev = []
     for j in range(1, p + 1):
         # the halo lists the rows before the slice, most recent first
-        from_halo = F.try_element_at(F.col("_halo"), (F.lit(j + 1) - F.col("_rn")).cast("int"))
-        prev.append(F.when(F.col("_rn") > j, F.col(f"_lag{j}")).otherwise(from_halo))
+        from_halo = F.try_element_at(F.col("_halo"), (F.lit(j) - in_slice).cast("int"))
+        prev.append(F.when(F.col(f"_lag{j}").isNotNull(), F.col(f"_lag{j}")).otherwise(from_halo))
     # oldest first, as a frame is accumulated
     frame = list(reversed(prev)) + [F.col("_pt")]
     cnt = sum((f.isNotNull().cast("bigint") for f in frame), F.lit(0).cast("bigint"))
