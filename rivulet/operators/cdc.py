@@ -326,8 +326,9 @@ def transaction_summary(messages: DataFrame, server: str = "plant") -> DataFrame
         F.max(F.col("m.status") == "END").alias("end_seen"),
         F.max(F.when(F.col("m.status") == "END", F.col("m.event_count"))).alias("expected_events"),
     ).where(F.col("txn_id").isNotNull())
-    data = parse_envelope(distinct_messages(data_messages(messages, server)))
-    received = data.where(F.col("txn_id").isNotNull()).groupBy("txn_id") \
+    data = parse_envelope(data_messages(messages, server)) \
+        .select(*MESSAGE_ID, "timestamp", "txn_id").where(F.col("txn_id").isNotNull())
+    received = distinct_messages(data).groupBy("txn_id") \
         .agg(F.count(F.lit(1)).alias("received_events"))
     j = markers.join(received, "txn_id", "full_outer")
     begin = F.coalesce(F.col("begin_seen"), F.lit(False))

@@ -63,14 +63,17 @@ def table_events_of(messages: DataFrame, db_table: str, server: str = SERVER,
     """Parsed change events of one captured table (topic filter first, so it
     reaches the scan)."""
     m = cdc.data_messages(messages.where(F.col("topic") == topic_of(db_table, server)), server)
-    if distinct:
-        m = cdc.distinct_messages(m)
-    return cdc.parse_envelope(m)
+    ev = cdc.parse_envelope(m)
+    return cdc.distinct_messages(ev) if distinct else ev
 
 
 def all_events_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
-    """Parsed change events of every captured table, each message once."""
-    return cdc.parse_envelope(cdc.distinct_messages(cdc.data_messages(messages, server)))
+    """Parsed change events of every captured table, each message once.
+
+    Copies are dropped after parsing: they parse to equal rows, and the
+    shuffle then carries only the fields a job goes on to use instead of
+    the whole JSON value."""
+    return cdc.distinct_messages(cdc.parse_envelope(cdc.data_messages(messages, server)))
 
 
 def parse_envelope_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
