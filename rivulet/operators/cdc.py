@@ -138,11 +138,15 @@ def log_index(file_col: str = "log_file", pos_col: str = "log_pos") -> Column:
     return F.coalesce(num, F.lit(0)) * F.lit(4294967296) + F.coalesce(F.col(pos_col), F.lit(0))
 
 
-def filter_tables(df: DataFrame, databases: list[str], tables: list[str]) -> DataFrame:
-    """Keep events whose source db is listed and whose ``db.table`` is listed
-    (exact, case-sensitive)."""
+def table_condition(databases: list[str], tables: list[str]) -> Column:
+    """Source db listed and ``db.table`` listed (exact, case-sensitive)."""
     full = F.concat_ws(".", F.col("db"), F.col("table_name"))
-    return df.where(F.col("db").isin(list(databases)) & full.isin(list(tables)))
+    return F.col("db").isin(list(databases)) & full.isin(list(tables))
+
+
+def filter_tables(df: DataFrame, databases: list[str], tables: list[str]) -> DataFrame:
+    """Keep events of the listed databases and ``db.table`` names."""
+    return df.where(table_condition(databases, tables))
 
 
 def phase(snapshot: Column) -> Column:

@@ -67,13 +67,17 @@ def table_events_of(messages: DataFrame, db_table: str, server: str = SERVER,
     return cdc.distinct_messages(ev) if distinct else ev
 
 
-def all_events_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
+def all_events_of(messages: DataFrame, server: str = SERVER, keep=None) -> DataFrame:
     """Parsed change events of every captured table, each message once.
 
-    Copies are dropped after parsing: they parse to equal rows, and the
-    shuffle then carries only the fields a job goes on to use instead of
-    the whole JSON value."""
-    return cdc.distinct_messages(cdc.parse_envelope(cdc.data_messages(messages, server)))
+    Copies are dropped after parsing and after the optional ``keep``
+    condition: copies parse to equal rows, so the shuffle then carries only
+    kept events and only the fields a job goes on to use, not the whole
+    JSON value."""
+    ev = cdc.parse_envelope(cdc.data_messages(messages, server))
+    if keep is not None:
+        ev = ev.where(keep)
+    return cdc.distinct_messages(ev)
 
 
 def parse_envelope_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
@@ -84,22 +88,22 @@ def parse_envelope_of(messages: DataFrame, server: str = SERVER) -> DataFrame:
 
 def table_filter_of(messages: DataFrame, databases: list[str] | None = None,
                     tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
-    ev = cdc.filter_tables(all_events_of(messages, server),
-                           databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
-    return ev.select("topic", "partition", "offset", "db", "table_name")
+    keep = cdc.table_condition(databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
+    return all_events_of(messages, server, keep).select("topic", "partition", "offset", "db", "table_name")
 
 
 def raw_strings_of(messages: DataFrame, databases: list[str] | None = None,
                    tables_: list[str] | None = None, server: str = SERVER) -> DataFrame:
-    m = cdc.distinct_messages(cdc.data_messages(messages, server))
+    m = cdc.data_messages(messages, server)
     e = m.select("*", cdc.envelope(F.col("value")).alias("_e")).select(
         "*", F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"))
     kept = cdc.filter_tables(e, databases or DEFAULT_DATABASES, tables_ or DEFAULT_TABLES)
-    return cdc.raw_event_text(kept)
+    return cdc.raw_event_text(cdc.distinct_messages(kept.select(
+        "topic", "partition", "offset", "timestamp", "key", "value")))
 
 
 def flat_json_of(messages: DataFrame, database: str = "factory", server: str = SERVER) -> DataFrame:
-    return cdc.flat_json(all_events_of(messages, server).where(F.col("db") == database))
+    return cdc.flat_json(all_events_of(messages, server, F.col("db") == database))
 
 
 def typed_changelog_of(messages: DataFrame, server: str = SERVER, validator=None) -> DataFrame:
@@ -108,7 +112,7 @@ def typed_changelog_of(messages: DataFrame, server: str = SERVER, validator=None
 
 def snapshot_then_log_of(messages: DataFrame, database: str = "factory",
                          server: str = SERVER) -> DataFrame:
-    ev = all_events_of(messages, server).where(F.col("db") == database)
+    ev = all_events_of(messages, server, F.col("db") == database)
     return ev.select("topic", "partition", "offset", "op", cdc.phase(F.col("snapshot")).alias("phase"),
                      "log_file", "log_pos", "log_row")
 
