@@ -15,7 +15,6 @@ Only associative aggregates qualify: sums (with SQL null semantics) and maxima
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,17 +50,18 @@ def with_slice(df: DataFrame, order_col: str, slices: int | None = None,
                width: int | None = None) -> DataFrame:
     """Add ``_slice``: equal-width ranges of the integral ``order_col``.
 
-    Without ``width`` the range of ``order_col`` is read first (one small
-    aggregate, one row back to the driver) and cut into ``slices`` pieces.
+    Without ``width`` the range of ``order_col`` is cut into ``slices``
+    pieces; its bounds come from one scalar subquery that Spark runs as part
+    of the same query (nothing is computed while the plan is built).
     """
-    if width is None:
-        slices = slices or default_slices(df)
-        lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-        if lo is None:
-            return df.withColumn(SLICE, F.lit(0).cast("long"))
-        width = max(1, math.ceil((int(hi) - int(lo) + 1) / slices))
-        return df.withColumn(SLICE, F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long"))
-    return df.withColumn(SLICE, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    if width is not None:
+        return df.withColumn(SLICE, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    slices = slices or default_slices(df)
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    step = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / F.lit(slices)))
+    return df.withColumn(SLICE, F.floor((F.col(order_col) - lo) / step).cast("long"))
 
 
 def _combine(kind: str, a: Column, b: Column) -> Column:
