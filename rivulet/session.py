@@ -12,18 +12,48 @@ UTC_SETTINGS = {
 }
 
 
+SHIPPED = "spark.rivulet.shippedTo"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on: UTC session time zone.
+    """Apply the settings every job relies on and make the package importable
+    by Python workers.
 
-    Event times are epoch seconds rendered as UTC instants, so the session zone
-    must be UTC for window ends and timestamps to print as expected.
+    Event times are epoch seconds rendered as UTC instants, so the session
+    zone must be UTC for window ends and timestamps to print as expected.
+    Python functions that run on executors (pandas UDFs, table functions,
+    keyed-state folds, sink writers) are pickled by reference, so the
+    executors need this package: it is zipped once per session and added
+    with ``addPyFile``, as ``--py-files`` would do.
     """
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python path (once)."""
+    sc = spark.sparkContext
+    if sc.getConf().get(SHIPPED, None) or getattr(sc, "_rivulet_shipped", False):
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rivulet-pyfiles-")
+    archive = os.path.join(folder, "rivulet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    sc._rivulet_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 

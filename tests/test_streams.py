@@ -171,3 +171,32 @@ def test_change_feed_streams_equal_batch(spark, sf0001, tmp_path):
         got = stream_job(spark, sf0001, work_dir=str(tmp_path / f"w{i}"))
         want = batch_job(spark, sf0001)
         assert_same_rows(rows_of(got, want.columns), rows_of(want))
+
+
+def test_keyed_state_running_max_by_equals_batch(spark, sf0001, tmp_path):
+    from rivulet.session import configure
+    from rivulet.streaming.keyed import running_max_by_keyed
+
+    inp, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    split_table(sf0001, "sensor_readings", inp, 3, "seq")
+    from rivulet.streaming.runner import run_to_files
+
+    configure(spark)
+    s = running_max_by_keyed(stream_table(spark, inp, "sensor_readings", 1))
+    run_to_files(s, out, ck)
+    got = spark.read.parquet(out)
+
+    want = readings.running_max_by(spark, sf0001)
+    assert_same_rows(rows_of(got, want.columns), rows_of(want))
+
+
+def test_best_so_far_rules():
+    import numpy as np
+
+    from rivulet.streaming.keyed import best_so_far
+
+    nan = np.nan
+    assert list(best_so_far(np.array([5.0, 5.0, 4.0]))) == [0, 0, 0]
+    assert list(best_so_far(np.array([nan, nan, -1.0, 3.0]))) == [0, 0, 2, 3]
+    assert list(best_so_far(np.array([1.0, 9.0]), 9.0, True)) == [-1, -1]
+    assert list(best_so_far(np.array([nan]), nan, True)) == [-1]
