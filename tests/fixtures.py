@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 
-# Seven readings in arrival order (seq), as in a small sensor CSV file.
+# Seven made-up readings in arrival order (seq), as in a small sensor CSV file.
 READINGS = [
     (1, "sensor_1", 1547718199, 35.8),
     (2, "sensor_6", 1547718201, 15.4),
