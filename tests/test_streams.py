@@ -200,3 +200,10 @@ def test_best_so_far_rules():
     assert list(best_so_far(np.array([nan, nan, -1.0, 3.0]))) == [0, 0, 2, 3]
     assert list(best_so_far(np.array([1.0, 9.0]), 9.0, True)) == [-1, -1]
     assert list(best_so_far(np.array([nan]), nan, True)) == [-1]
+
+
+def test_over_rows_stream_single_batch_equals_batch_frames(spark, sf0001, tmp_path):
+    # one micro-batch plus the final flush releases every row once, newest last
+    got = streams.over_rows_stream(spark, sf0001, work_dir=str(tmp_path / "w"))
+    want = readings.over_rows_count_avg(spark, sf0001)
+    assert_same_rows(rows_of(got, want.columns), rows_of(want))
