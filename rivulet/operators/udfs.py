@@ -14,6 +14,23 @@ from pyspark.sql import types as T
 from rivulet.functions import java_split, string_hash_code, utf16_length
 
 
+# ---- evaluating a function once per distinct value -------------------------
+
+def per_distinct_value(df: DataFrame, column: str, outputs: dict) -> DataFrame:
+    """Add ``outputs`` (name -> Column over ``column``) computed once per
+    distinct value of ``column`` and joined back.
+
+    Worth it when the function is costly per row and the column repeats a
+    lot (sensor ids): the distinct values come from a partially aggregated
+    grouping, and adaptive execution broadcasts them when they turn out
+    small, or splits a skewed value's rows across tasks in a shuffle join.
+    """
+    values = df.select(column).distinct().select(
+        column, *[c.alias(n) for n, c in outputs.items()])
+    return df.join(values, df[column].eqNullSafe(values[column]), "left") \
+        .drop(values[column])
+
+
 # ---- scalar: hash code times a factor --------------------------------------
 
 def hash_code(col, factor: int = 23) -> Column:

@@ -87,11 +87,12 @@ def avg_temp_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_code_column(spark: SparkSession, data_dir: str, factor: int = 23) -> DataFrame:
     """``seq, id, ts, hash_code``: the scalar function ``hash_code`` (also
-    registered for SQL) applied to every id."""
-    r = _readings(spark, data_dir)
+    registered for SQL) applied to every id. The character fold is evaluated
+    once per distinct id and joined back, since ids repeat across readings."""
+    r = _readings(spark, data_dir).select("seq", "id", F.col("timestamp").alias("ts"))
     udfs.register_hash_code(spark, "hash_code", factor)
-    return r.select("seq", "id", F.col("timestamp").alias("ts"),
-                    udfs.hash_code("id", factor).alias("hash_code"))
+    out = udfs.per_distinct_value(r, "id", {"hash_code": udfs.hash_code(F.col("id"), factor)})
+    return out.select("seq", "id", "ts", "hash_code")
 
 
 HASH_CODE_SQL = "SELECT seq, id, timestamp AS ts, hash_code(id) AS hash_code FROM {view}"
