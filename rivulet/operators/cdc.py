@@ -55,8 +55,6 @@ ENVELOPE = T.StructType([
     T.StructField("transaction", TRANSACTION),
 ])
 
-WRAPPED = T.StructType(ENVELOPE.fields + [T.StructField("payload", T.StringType())])
-
 MARKER = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("id", T.StringType()),
@@ -91,23 +89,34 @@ def data_messages(df: DataFrame, server: str = "plant") -> DataFrame:
     return df.where((F.col("topic") != marker_topic(server)) & F.col("value").isNotNull())
 
 
-def envelope(value: Column) -> Column:
+def envelope_schema(image_schema: T.StructType | None = None) -> T.StructType:
+    """The envelope schema; with ``image_schema`` the row images are parsed
+    as typed structs in the same pass instead of kept as JSON text."""
+    if image_schema is None:
+        return ENVELOPE
+    return T.StructType([T.StructField(f.name, image_schema) if f.name in ("before", "after") else f
+                         for f in ENVELOPE.fields])
+
+
+def envelope(value: Column, image_schema: T.StructType | None = None) -> Column:
     """The change envelope of a JSON value, unwrapping an optional payload."""
-    w = F.from_json(value, WRAPPED)
-    inner = F.from_json(w["payload"], ENVELOPE)
-    plain = F.struct(*[w[f.name].alias(f.name) for f in ENVELOPE.fields])
+    env = envelope_schema(image_schema)
+    w = F.from_json(value, T.StructType(env.fields + [T.StructField("payload", T.StringType())]))
+    inner = F.from_json(w["payload"], env)
+    plain = F.struct(*[w[f.name].alias(f.name) for f in env.fields])
     return F.when(w["payload"].isNotNull(), inner).otherwise(plain)
 
 
-def parse_envelope(df: DataFrame) -> DataFrame:
+def parse_envelope(df: DataFrame, image_schema: T.StructType | None = None) -> DataFrame:
     """Typed envelope columns for each change message.
 
-    Adds ``op, before, after`` (JSON text), ``ts_ms``, ``db``, ``table_name``,
-    ``log_file``, ``log_pos``, ``log_row``, ``snapshot``, ``txn_id`` and
-    ``txn_order`` next to the message coordinates.
+    Adds ``op, before, after`` (JSON text, or structs of ``image_schema``
+    when given), ``ts_ms``, ``db``, ``table_name``, ``log_file``,
+    ``log_pos``, ``log_row``, ``snapshot``, ``txn_id`` and ``txn_order``
+    next to the message coordinates. Each value is parsed once.
     """
     keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in df.columns]
-    e = df.select(*keep, envelope(F.col("value")).alias("_e"))
+    e = df.select(*keep, envelope(F.col("value"), image_schema).alias("_e"))
     return e.select(
         *keep,
         F.col("_e.op").alias("op"),
@@ -197,6 +206,14 @@ def raw_event_text(df: DataFrame) -> DataFrame:
 
 # ---- typed changelog --------------------------------------------------------
 
+def _images(events: DataFrame, image_schema: T.StructType) -> tuple[Column, Column]:
+    """Typed before and after images: parsed from JSON text, or taken as they
+    are when the events were parsed with ``image_schema`` already."""
+    if isinstance(events.schema["after"].dataType, T.StructType):
+        return F.col("before"), F.col("after")
+    return F.from_json(F.col("before"), image_schema), F.from_json(F.col("after"), image_schema)
+
+
 def changelog_rows(events: DataFrame, image_schema: T.StructType,
                    validator: Column | None = None) -> DataFrame:
     """Typed changelog rows with row kinds ``+I``, ``-U``, ``+U``, ``-D``.
@@ -207,8 +224,7 @@ def changelog_rows(events: DataFrame, image_schema: T.StructType,
     ``image_schema`` are ignored, missing ones are null. ``validator`` is a
     predicate over the image columns; a row failing it fails the job.
     """
-    before = F.from_json(F.col("before"), image_schema)
-    after = F.from_json(F.col("after"), image_schema)
+    before, after = _images(events, image_schema)
 
     def row(sub: int, kind: str, img: Column) -> Column:
         return F.struct(F.lit(sub).alias("sub"), F.lit(kind).alias("row_kind"), img.alias("img"))
@@ -253,8 +269,7 @@ def bag_from_changes(events: DataFrame, image_schema: T.StructType) -> DataFrame
 def keyed_changes(events: DataFrame, image_schema: T.StructType, key: str) -> DataFrame:
     """Per event: its key (from the after image, or before for deletes), the
     typed after image, a delete flag and its log position."""
-    before = F.from_json(F.col("before"), image_schema)
-    after = F.from_json(F.col("after"), image_schema)
+    before, after = _images(events, image_schema)
     is_delete = F.col("op") == "d"
     keyed = events.where(F.col("op").isin(*OPS)).select(
         F.when(is_delete, before[key]).otherwise(after[key]).alias(key),

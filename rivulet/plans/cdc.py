@@ -51,19 +51,20 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_events(spark: SparkSession, data_dir: str, db_table: str, server: str = SERVER,
-                  distinct: bool = True) -> DataFrame:
+                  distinct: bool = True, image_schema: T.StructType | None = None) -> DataFrame:
     """Parsed change events of one captured table."""
-    return table_events_of(_messages(spark, data_dir), db_table, server, distinct)
+    return table_events_of(_messages(spark, data_dir), db_table, server, distinct, image_schema)
 
 
 # ---- message-level transforms (a batch table or a stream of messages) ------
 
 def table_events_of(messages: DataFrame, db_table: str, server: str = SERVER,
-                    distinct: bool = True) -> DataFrame:
+                    distinct: bool = True, image_schema: T.StructType | None = None) -> DataFrame:
     """Parsed change events of one captured table (topic filter first, so it
-    reaches the scan)."""
+    reaches the scan); with ``image_schema`` the row images come out typed
+    from the same single parse."""
     m = cdc.data_messages(messages.where(F.col("topic") == topic_of(db_table, server)), server)
-    ev = cdc.parse_envelope(m)
+    ev = cdc.parse_envelope(m, image_schema)
     return cdc.distinct_messages(ev) if distinct else ev
 
 
@@ -107,7 +108,8 @@ def flat_json_of(messages: DataFrame, database: str = "factory", server: str = S
 
 
 def typed_changelog_of(messages: DataFrame, server: str = SERVER, validator=None) -> DataFrame:
-    return cdc.changelog_rows(table_events_of(messages, "factory.tag", server), TAG, validator)
+    return cdc.changelog_rows(table_events_of(messages, "factory.tag", server, image_schema=TAG),
+                              TAG, validator)
 
 
 def snapshot_then_log_of(messages: DataFrame, database: str = "factory",
@@ -192,7 +194,7 @@ def cdc_json_change_feed(spark: SparkSession, data_dir: str, databases: list[str
 def cdc_current_tags(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
     """Current content of the keyless tag table: distinct rows with their
     positive net number of copies."""
-    ev = _table_events(spark, data_dir, "factory.tag", server)
+    ev = _table_events(spark, data_dir, "factory.tag", server, image_schema=TAG)
     return cdc.bag_from_changes(ev, TAG).select("code", "table", "copies")
 
 
@@ -214,7 +216,8 @@ def cdc_apply_work_orders(spark: SparkSession, data_dir: str, target_dir: str |
     """Apply the work-order change feed in log order and merge the result
     into the target table by order_id (deletes remove rows; replaying the
     same feed leaves the target unchanged)."""
-    ev = _table_events(spark, data_dir, "factory.work_order", server, distinct=False)
+    ev = _table_events(spark, data_dir, "factory.work_order", server, distinct=False,
+                       image_schema=WORK_ORDER)
     changes = cdc.apply_changes(ev, WORK_ORDER, "order_id")
     cols = [f.name for f in WORK_ORDER.fields if f.name != "order_id"]
     return _merge_current(spark, changes, "order_id", cols, target_dir, "work-orders")
@@ -239,7 +242,7 @@ def cdc_apply_devices(spark: SparkSession, data_dir: str, target_dir: str | None
     null. Merged into the target by device_id."""
     configure(spark)
     schema = table_image_schema(spark, data_dir, "factory.device")
-    ev = _table_events(spark, data_dir, "factory.device", server, distinct=False)
+    ev = _table_events(spark, data_dir, "factory.device", server, distinct=False, image_schema=schema)
     changes = cdc.apply_changes(ev, schema, "device_id")
     cols = [f.name for f in schema.fields if f.name != "device_id"]
     return _merge_current(spark, changes, "device_id", cols, target_dir, "devices")
@@ -249,14 +252,14 @@ def cdc_count_by_state(spark: SparkSession, data_dir: str, server: str = SERVER,
                        slices: int | None = None) -> DataFrame:
     """Current number of work orders per state, folded from a retract stream
     that withdraws an order's old state and adds its new one at each change."""
-    ev = _table_events(spark, data_dir, "factory.work_order", server)
+    ev = _table_events(spark, data_dir, "factory.work_order", server, image_schema=WORK_ORDER)
     changes = cdc.value_count_changes(ev, WORK_ORDER, "order_id", "state", slices=slices)
     return cdc.counts_from_retractions(changes, "state")
 
 
 def cdc_state_retractions(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
     """The retract stream behind :func:`cdc_count_by_state`."""
-    ev = _table_events(spark, data_dir, "factory.work_order", server)
+    ev = _table_events(spark, data_dir, "factory.work_order", server, image_schema=WORK_ORDER)
     return cdc.value_count_changes(ev, WORK_ORDER, "order_id", "state")
 
 

@@ -221,7 +221,8 @@ def cdc_apply_step(image_schema, key: str, topic: str, server: str = "plant"):
     from rivulet.operators import cdc
 
     def step(batch, _batch_id, prev):
-        ev = cdc.parse_envelope(cdc.data_messages(batch.where(F.col("topic") == topic), server))
+        ev = cdc.parse_envelope(cdc.data_messages(batch.where(F.col("topic") == topic), server),
+                                image_schema)
         changes = cdc.apply_changes(ev, image_schema, key)
         target = prev.get("target")
         merged = changes if target is None else merge_into(target, changes.select(*target.columns), [key])
