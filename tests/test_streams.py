@@ -207,3 +207,14 @@ def test_over_rows_stream_single_batch_equals_batch_frames(spark, sf0001, tmp_pa
     got = streams.over_rows_stream(spark, sf0001, work_dir=str(tmp_path / "w"))
     want = readings.over_rows_count_avg(spark, sf0001)
     assert_same_rows(rows_of(got, want.columns), rows_of(want))
+
+
+def test_streams_on_odd_rows_equal_batch(spark, data_root, tmp_path):
+    # nulls, redelivered rows and repeated keys, split over three arrivals
+    odd = f"{data_root}/odd"
+    got = _resumed(spark, streams.running_max_by_stream, odd, tmp_path / "a", "sensor_readings", "seq")
+    want = readings.running_max_by(spark, odd)
+    assert_same_rows(rows_of(got, want.columns), rows_of(want))
+    got = _resumed(spark, streams.retract_count_avg_stream, odd, tmp_path / "b", "sensor_readings", "seq")
+    want = readings.retract_count_avg(spark, odd)
+    assert_same_rows(rows_of(got, want.columns), rows_of(want))
