@@ -35,7 +35,25 @@ def csv_filter_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """SQL filter over the sensor table, inserted by position into the
     declared ``(id, temp)`` output and written as headerless CSV. Returns the
     rows read back from the written files."""
-    _readings(spark, data_dir).createOrReplaceTempView(view)
+    return filter_to_csv(spark, _readings(spark, data_dir), out_dir, sensor, view)
+
+
+def csv_files_filter_to_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                            sensor: str = "sensor_1", view: str = "sensor_csv") -> DataFrame:
+    """The same job over headerless sensor CSV files read with the declared
+    schema (``id, timestamp, temperature``)."""
+    from rivulet.sources import read_sensor_csv
+
+    configure(spark)
+    return filter_to_csv(spark, read_sensor_csv(spark, csv_path), out_dir, sensor, view)
+
+
+def filter_to_csv(spark: SparkSession, readings: DataFrame, out_dir: str | None = None,
+                  sensor: str = "sensor_1", view: str = "sensor_csv") -> DataFrame:
+    """Register ``readings`` as ``view``, keep one sensor with SQL, insert
+    ``(id, temperature)`` by position into the ``(id, temp)`` output and
+    write it as headerless CSV."""
+    readings.createOrReplaceTempView(view)
     q = spark.sql(f"SELECT id, temperature FROM {view} WHERE id = '{sensor.replace(chr(39), chr(39) * 2)}'")
     rows = files.insert_by_position(q, SENSOR_OUT)
     out = out_dir or new_work_dir(spark, "csv-output")

@@ -136,3 +136,13 @@ def test_not_null_append_guard(spark):
 def test_console_labels(spark):
     df = spark.createDataFrame([("x",), (None,)], "value string")
     assert [r.line for r in labelled(df, "out").collect()] == ["out> x", "out> null"]
+
+
+def test_csv_files_in_and_out(spark, tmp_path):
+    src = tmp_path / "csv"
+    src.mkdir()
+    # made-up sensor file
+    (src / "sensor.txt").write_text("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n\nsensor_1,1547718207,\n")
+    got = connectors.csv_files_filter_to_csv(spark, str(src), out_dir=str(tmp_path / "out"))
+    assert sorted((r.id, r.temp) for r in got.collect() if r.temp is not None) == [("sensor_1", 35.8)]
+    assert got.where("temp IS NULL").count() == 1
