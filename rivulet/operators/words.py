@@ -43,7 +43,13 @@ def running_word_count(df: DataFrame, value: str = "value", line: str = "line_no
     ranges, so the most frequent word does not land in a single task.
     ``initial`` carries ``count`` per ``word`` from earlier input.
     """
-    tokens = tokenize_words(df, value, line)
+    return running_count_of_tokens(tokenize_words(df, value, line), line, slices, initial)
+
+
+def running_count_of_tokens(tokens: DataFrame, line: str = "line_no", slices: int | None = None,
+                            initial: DataFrame | None = None) -> DataFrame:
+    """:func:`running_word_count` over rows already split into tokens
+    (``line_no, pos, word``)."""
     res = running(tokens, ["word"], [line, "pos"],
                   [RunningAgg("sum", F.lit(1).cast("bigint"), inclusive="count")],
                   slices=slices, initial=initial)

@@ -80,11 +80,12 @@ def running_word_count_step():
 
     def step(batch, _batch_id, prev):
         st = prev.get("counts")
-        out = words.running_word_count(batch, initial=st)
-        toks = batch.select(F.explode(words.java_split("value", words.SPACE)).alias("word"))
+        # lines are split once per micro-batch; counts and state both use it
+        toks = words.tokenize_words(batch).persist()
+        out = words.running_count_of_tokens(toks, initial=st)
         new = key_totals(toks, ["word"], [RunningAgg("sum", F.lit(1).cast("bigint"), inclusive="count")],
                          initial=st)
-        return {"rows": out}, {"counts": new}
+        return {"rows": out}, {"counts": new}, [toks]
 
     return step
 
