@@ -62,6 +62,7 @@ JOBS = {
     "cdc_count_by_state": cdc.cdc_count_by_state,
     "cdc_transactions": cdc.cdc_transactions,
     "cdc_schema_history": cdc.cdc_schema_history,
+    "cdc_device_history": cdc.cdc_device_history,
     "cdc_flat_json_stream": cdc_streams.cdc_flat_json_stream,
     "cdc_raw_strings_stream": cdc_streams.cdc_raw_strings_stream,
     "cdc_typed_changelog_stream": cdc_streams.cdc_typed_changelog_stream,

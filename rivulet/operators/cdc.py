@@ -445,3 +445,32 @@ def image_schema_from_columns(columns: list[tuple[str, int, str]]) -> T.StructTy
     fields = [T.StructField(n, TYPE_MAP.get((t or "").upper(), T.StringType()))
               for n, _, t in sorted(columns, key=lambda c: c[1])]
     return T.StructType(fields)
+
+
+def version_history(events: DataFrame, image_schema: T.StructType, key: str,
+                    slices: int | None = None) -> DataFrame:
+    """Every version of every row of a keyed table, with the log positions
+    where it became valid and where the next change of its key replaced it.
+
+    Reads, creates and updates open a version; a delete opens none but ends
+    the version before it. ``valid_to`` is null for the current version.
+    The next change per key is found as a running aggregate in reverse log
+    order, split into log ranges like every running scan here, so a key
+    with very many changes is still spread over many tasks.
+    """
+    ch = keyed_changes(events, image_schema, key).select(
+        key, "after", "is_delete", "log",
+        (-log_index("log.file", "log.pos")).alias("_neg_index"),
+        (-F.col("log.row")).alias("_neg_row"))
+    later = F.struct("_neg_index", "_neg_row", F.col("log").alias("log"))
+    res = running(ch, [key], ["_neg_index", "_neg_row"],
+                  [RunningAgg("max", later, exclusive="_next")], slices=slices)
+    names = [f.name for f in image_schema.fields if f.name != key]
+    return res.where(~F.col("is_delete")).select(
+        key, *[F.col("after." + n).alias(n) for n in names],
+        F.col("log.file").alias("valid_from_file"), F.col("log.pos").alias("valid_from_pos"),
+        F.col("log.row").alias("valid_from_row"),
+        F.col("_next.log.file").alias("valid_to_file"), F.col("_next.log.pos").alias("valid_to_pos"),
+        F.col("_next.log.row").alias("valid_to_row"),
+        F.col("_next").isNull().alias("is_current"),
+    )

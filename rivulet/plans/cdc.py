@@ -248,6 +248,18 @@ def cdc_apply_devices(spark: SparkSession, data_dir: str, target_dir: str | None
     return _merge_current(spark, changes, "device_id", cols, target_dir, "devices")
 
 
+def cdc_device_history(spark: SparkSession, data_dir: str, server: str = SERVER,
+                       slices: int | None = None) -> DataFrame:
+    """The device table as a history of versions: each version's columns
+    (current schema from the schema history), the log position where it
+    became valid, where it was replaced or deleted, and whether it is
+    current. Redelivered messages are dropped first."""
+    configure(spark)
+    schema = table_image_schema(spark, data_dir, "factory.device")
+    ev = _table_events(spark, data_dir, "factory.device", server, image_schema=schema)
+    return cdc.version_history(ev, schema, "device_id", slices=slices)
+
+
 def cdc_count_by_state(spark: SparkSession, data_dir: str, server: str = SERVER,
                        slices: int | None = None) -> DataFrame:
     """Current number of work orders per state, folded from a retract stream

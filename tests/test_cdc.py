@@ -173,3 +173,11 @@ def test_devices_take_widest_schema(spark, sf001, tmp_path):
     assert got.columns == ["device_id", "name", "site", "status", "threshold", "updated_at", "firmware"]
     assert got.where("firmware IS NOT NULL").count() > 0
     assert got.select("device_id").distinct().count() == got.count()
+
+
+@pytest.mark.parametrize("slices", [1, 3, 1000])
+def test_device_history_does_not_depend_on_log_ranges(spark, sf001, slices):
+    from tests.helpers import rows_of
+
+    base = rows_of(cdc.cdc_device_history(spark, sf001))
+    assert rows_of(cdc.cdc_device_history(spark, sf001, slices=slices)) == base
