@@ -150,7 +150,16 @@ def key_totals(df: DataFrame, keys: list[str], aggs: list[RunningAgg],
     )
     if initial is None:
         return part
-    both = part.unionByName(initial.select(*keys, *[a.inclusive for a in aggs]))
-    return both.groupBy(*keys).agg(
+    carried = initial.select(*keys, *[a.inclusive for a in aggs])
+    if not keys:
+        untouched, touched = carried.limit(0), carried
+    else:
+        # only keys present in this input change; the rest of the carried
+        # state passes through an anti join, without a shuffle
+        from rivulet.operators.merge import split_by_keys
+
+        untouched, touched = split_by_keys(carried, part, keys)
+    merged = part.unionByName(touched).groupBy(*keys).agg(
         *[_agg(a.kind, F.col(a.inclusive)).alias(a.inclusive) for a in aggs]
     )
+    return untouched.unionByName(merged)
