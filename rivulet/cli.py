@@ -37,6 +37,7 @@ JOBS = {
     "late_rows": readings.late_rows,
     "processing_time_stamp": readings.processing_time_stamp,
     "csv_filter_and_group": readings.csv_filter_and_group,
+    "sensor_daily_extremes": readings.sensor_daily_extremes,
     "map_length": lines.map_length,
     "flatmap_fields": lines.flatmap_fields,
     "filter_prefix": lines.filter_prefix,

@@ -202,3 +202,22 @@ def csv_filter_and_group_sql(spark: SparkSession, data_dir: str, sensor: str = "
 def csv_filter_and_group_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _readings(spark, data_dir).select("seq", "id", F.col("temperature").alias("temp"))
     return aggregates.retract_count_avg(r, value="temp")
+
+
+def sensor_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day: readings, and the highest and lowest
+    temperature with the seq of the reading that first reached it. Null
+    temperatures are skipped. One mergeable aggregation, so a busy sensor's
+    day is combined map-side before the shuffle."""
+    r = _readings(spark, data_dir)
+    t = F.col("temperature")
+    day = F.to_date(F.timestamp_seconds("timestamp"))
+    agg = r.groupBy("id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max(F.when(t.isNotNull(), F.struct(t.alias("t"), (-F.col("seq")).alias("neg_seq")))).alias("hi"),
+        F.min(F.when(t.isNotNull(), F.struct(t.alias("t"), F.col("seq").alias("seq")))).alias("lo"),
+    )
+    return agg.select(
+        "id", "day", "n_readings",
+        F.col("hi.t").alias("max_temp"), (-F.col("hi.neg_seq")).alias("max_seq"),
+        F.col("lo.t").alias("min_temp"), F.col("lo.seq").alias("min_seq"))
