@@ -12,9 +12,6 @@ UTC_SETTINGS = {
 }
 
 
-SHIPPED = "spark.rivulet.shippedTo"
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on and make the package importable
     by Python workers.
@@ -35,8 +32,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def ship_package(spark: SparkSession) -> None:
     """Add a zip of this package to the session's Python path (once)."""
-    sc = spark.sparkContext
-    if sc.getConf().get(SHIPPED, None) or getattr(sc, "_rivulet_shipped", False):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # a remote (Connect) session ships code with its own artifact API
+        return
+    if getattr(sc, "_rivulet_shipped", False):
         return
     import os
     import zipfile
