@@ -1,4 +1,5 @@
-"""Running "max by" per key on Spark's keyed state store.
+"""Keyed operators on Spark's own state store: running "max by" and the
+event-time moving frame.
 
 The alternative to the micro-batch runner for workloads with very many keys
 and no dominant key: ``applyInPandasWithState`` keeps one small state per
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 OUTPUT = "in_seq long, seq long, id string, timestamp long, temperature double"
 STATE = "seq long, timestamp long, temperature double"
@@ -81,3 +83,92 @@ def running_max_by_keyed(stream: DataFrame, idle_timeout_ms: int | None = None)
 
     return stream.select("seq", "id", "timestamp", "temperature").groupBy("id") \
         .applyInPandasWithState(fold, OUTPUT, STATE, "append", timeout)
+
+
+FRAME_OUTPUT = "seq long, id string, timestamp long, cnt long, avg_temp double"
+ROW = "seq long, timestamp long, temperature double"
+
+
+def frame_rows(recent: list[tuple], released: pd.DataFrame, preceding: int) -> pd.DataFrame:
+    """Count and mean over each released row and the ``preceding`` rows
+    before it; ``recent`` holds the last rows released earlier (oldest
+    first). Rows are ``(seq, timestamp, temperature)``, already in order."""
+    temps = [r[2] for r in recent] + list(released["temperature"])
+    seqs = list(released["seq"])
+    k = len(recent)
+    cnt, avg = [], []
+    for i in range(len(seqs)):
+        window = temps[max(0, k + i - preceding): k + i + 1]
+        vals = [t for t in window if t is not None and not (isinstance(t, float) and np.isnan(t))]
+        cnt.append(len(window))
+        avg.append(sum(vals) / len(vals) if vals else None)
+    return pd.DataFrame({"seq": seqs, "timestamp": list(released["timestamp"]),
+                         "cnt": cnt, "avg_temp": pd.array(avg, dtype="Float64")})
+
+
+class MovingFrame(StatefulProcessor):
+    """Event-time moving frame per key on the state store: rows wait in list
+    state until the watermark passes them (an event-time timer per row
+    time), then are released in order with the count and mean over their
+    frame; the last released rows are kept to start the next frames."""
+
+    def __init__(self, preceding: int = 2):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", ROW)
+        self.recent = handle.getListState("recent", ROW)
+
+    def _recent(self) -> list[tuple]:
+        return list(self.recent.get()) if self.recent.exists() else []
+
+    def handleInputRows(self, key, rows, timerValues):
+        recent = self._recent()
+        last = max(((r[1], r[0]) for r in recent), default=None)
+        batch = pd.concat(list(rows), ignore_index=True)[["seq", "timestamp", "temperature"]]
+        if last is not None:
+            newer = (batch["timestamp"] > last[0]) | ((batch["timestamp"] == last[0]) & (batch["seq"] > last[1]))
+            batch = batch[newer]
+        if len(batch):
+            self.pending.appendList([(int(s), int(t), None if pd.isna(v) else float(v))
+                                     for s, t, v in batch.itertuples(index=False)])
+            for t in sorted(set(int(x) for x in batch["timestamp"])):
+                self.handle.registerTimer(t * 1000)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        upto = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        pending = list(self.pending.get()) if self.pending.exists() else []
+        ready = sorted((r for r in pending if r[1] <= upto), key=lambda r: (r[1], r[0]))
+        if not ready:
+            return iter([])
+        rest = [r for r in pending if r[1] > upto]
+        recent = self._recent()
+        out = frame_rows(recent, pd.DataFrame(ready, columns=["seq", "timestamp", "temperature"]),
+                         self.preceding)
+        out.insert(1, "id", key[0])
+        self.recent.put((recent + ready)[-self.preceding:])
+        if rest:
+            self.pending.put(rest)
+        else:
+            self.pending.clear()
+        return iter([out])
+
+    def close(self) -> None:
+        pass
+
+
+def over_rows_keyed(stream: DataFrame, preceding: int = 2, delay: str = "2 seconds") -> DataFrame:
+    """Three-row (by default) moving count and mean per sensor, released in
+    event-time order as the watermark passes, on ``transformWithStateInPandas``
+    with event-time timers. Rows behind the watermark are dropped by Spark
+    before they reach the state. The session must use the RocksDB state
+    store provider (``spark.sql.streaming.stateStore.providerClass``), as
+    Spark requires for this API."""
+    from pyspark.sql import functions as F
+
+    rt = stream.select("seq", "id", "timestamp", "temperature") \
+        .withColumn("rt", F.timestamp_seconds("timestamp")).withWatermark("rt", delay)
+    return rt.groupBy("id").transformWithStateInPandas(
+        MovingFrame(preceding), FRAME_OUTPUT, "Append", "EventTime")

@@ -218,3 +218,32 @@ def test_streams_on_odd_rows_equal_batch(spark, data_root, tmp_path):
     got = _resumed(spark, streams.retract_count_avg_stream, odd, tmp_path / "b", "sensor_readings", "seq")
     want = readings.retract_count_avg(spark, odd)
     assert_same_rows(rows_of(got, want.columns), rows_of(want))
+
+
+def test_timer_frames_release_in_order_across_restart(spark, tmp_path):
+    from rivulet.session import configure
+    from rivulet.streaming.keyed import over_rows_keyed
+    from rivulet.streaming.runner import run_to_files
+
+    configure(spark)
+    inp, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(inp)
+    schema = "seq bigint, id string, timestamp bigint, temperature double"
+
+    def add(k, rows):
+        p = f"{inp}/sensor_readings-{k}.parquet"
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(p, index=False)
+        os.utime(p, (1_700_000_000 + k, 1_700_000_000 + k))
+
+    def run():
+        run_to_files(over_rows_keyed(stream_table(spark, inp, "sensor_readings", 1)), out, ck)
+        return {r.timestamp: r for r in spark.read.parquet(out).collect()}
+
+    add(0, [(1, "a", 105, 1.0), (2, "a", 101, 2.0)])
+    add(1, [(3, "a", 104, 3.0), (4, "a", 125, 4.0)])
+    assert sorted(run()) == [101, 104, 105]
+    add(2, [(5, "sentinel", 999, None)])
+    rows = run()
+    assert sorted(rows) == [101, 104, 105, 125]
+    assert rows[125].cnt == 3 and rows[125].avg_temp == pytest.approx((3.0 + 1.0 + 4.0) / 3)
+    assert rows[104].cnt == 2 and rows[104].avg_temp == pytest.approx(2.5)
