@@ -67,8 +67,8 @@ class CarriedState:
     def state_before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
         """The state written by the latest micro-batch before ``batch_id``."""
         root = self.state_dir(name)
-        earlier = [v for v in tables.versions(spark, root) if v < batch_id]
-        return spark.read.parquet(f"{root}/v={earlier[-1]}") if earlier else None
+        v = tables.latest_before(spark, root, batch_id)
+        return None if v is None else spark.read.parquet(f"{root}/v={v}")
 
     def latest_state(self, spark: SparkSession, name: str) -> DataFrame | None:
         return tables.read_current(spark, self.state_dir(name))
