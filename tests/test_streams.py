@@ -247,3 +247,25 @@ def test_timer_frames_release_in_order_across_restart(spark, tmp_path):
     assert sorted(rows) == [101, 104, 105, 125]
     assert rows[125].cnt == 3 and rows[125].avg_temp == pytest.approx((3.0 + 1.0 + 4.0) / 3)
     assert rows[104].cnt == 2 and rows[104].avg_temp == pytest.approx(2.5)
+
+
+def test_stock_watermark_windows_follow_spark_rules(spark, tmp_path):
+    # made-up arrivals: one file per micro-batch, watermark advanced per batch
+    inp, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(inp)
+    schema = "seq bigint, id string, timestamp bigint, temperature double"
+    batches = [[101, 125], [102], [103, 122], [126]]
+    seq = 0
+    for k, ts in enumerate(batches):
+        rows = []
+        for t in ts:
+            seq += 1
+            rows.append((seq, "s", t, 1.0))
+        p = f"{inp}/sensor_readings-{k}.parquet"
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(p, index=False)
+        os.utime(p, (1_700_000_000 + k, 1_700_000_000 + k))
+    from rivulet.streaming.runner import run_to_files
+
+    run_to_files(streams.spark_watermark_tumble(stream_table(spark, inp, "sensor_readings", 1)), out, ck)
+    got = {(r.window_end.second, r.cnt) for r in spark.read.parquet(out).collect()}
+    assert got == {(50, 2)}  # window [100, 110) with 101 and 102; 103 dropped; [120, 130) still open
