@@ -94,3 +94,11 @@ def test_reading_text(spark):
     got = [r[0] for r in df.select(reading_text()).collect()]
     assert got == ["SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}",
                    "SensorReading{id='null', timestamp=null, temperature=null}"]
+
+
+def test_per_distinct_value_keeps_every_row_and_nulls(spark):
+    from rivulet.operators.udfs import per_distinct_value
+
+    df = spark.createDataFrame([(1, "sensor_1"), (2, "sensor_1"), (3, None), (4, "")], "seq bigint, id string")
+    got = {r.seq: r.h for r in per_distinct_value(df, "id", {"h": string_hash_code(F.col("id"), 23)}).collect()}
+    assert got == {1: -1036124876, 2: -1036124876, 3: None, 4: 0}
