@@ -77,6 +77,8 @@ JOBS = {
     "retract_count_avg_stream": streams.retract_count_avg_stream,
     "parity_running_sum_stream": streams.parity_running_sum_stream,
     "running_word_count": streams.running_word_count,
+    "running_word_count_of_files": streams.running_word_count_of_files,
+    "word_count_of_files": text.word_count_of_files,
     "tumble_count_avg_stream": streams.tumble_count_avg_stream,
     "over_rows_stream": streams.over_rows_stream,
     "upsert_latest_temperature_stream": streams.upsert_latest_temperature_stream,

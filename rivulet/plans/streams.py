@@ -76,6 +76,30 @@ def running_word_count(spark: SparkSession, data_dir: str, work_dir: str | None
     return read_output(spark, store, "rows", "word string, count bigint")
 
 
+def running_word_count_of_files(spark: SparkSession, folder: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming running word count over a folder of plain text files.
+
+    Files carry no line numbers, so lines are numbered inside each
+    micro-batch (the batch is cached, so the numbering is stable within it);
+    the counts per word continue across micro-batches from the carried
+    state. For a word with n occurrences the output is (word, 1) .. (word, n).
+    """
+    from rivulet.sources import read_text_stream
+
+    configure(spark)
+    store = _store(spark, "running-word-count-files", work_dir, ["rows"], ["counts"])
+    count_step = steps.running_word_count_step()
+
+    def step(batch, batch_id, prev):
+        numbered = batch.select(F.monotonically_increasing_id().alias("line_no"), "value").persist()
+        outputs, states, cached = count_step(numbered, batch_id, prev)
+        return outputs, states, [*cached, numbered]
+
+    run_stateful(read_text_stream(spark, folder, max_files_per_trigger), step, store)
+    return read_output(spark, store, "rows", "word string, count bigint")
+
+
 def tumble_count_avg_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             max_files_per_trigger: int | None = None, size: int = 10,
                             delay: int = 2, bounded: bool = True) -> DataFrame:

@@ -269,3 +269,15 @@ def test_stock_watermark_windows_follow_spark_rules(spark, tmp_path):
     run_to_files(streams.spark_watermark_tumble(stream_table(spark, inp, "sensor_readings", 1)), out, ck)
     got = {(r.window_end.second, r.cnt) for r in spark.read.parquet(out).collect()}
     assert got == {(50, 2)}  # window [100, 110) with 101 and 102; 103 dropped; [120, 130) still open
+
+
+def test_running_word_count_of_text_files(spark, tmp_path):
+    folder = tmp_path / "notes"
+    folder.mkdir()
+    # made-up notes in two files
+    (folder / "a.txt").write_text("a b a\n\n  b\n")
+    (folder / "b.txt").write_text("b a\n")
+    got = sorted((r.word, r["count"]) for r in streams.running_word_count_of_files(
+        spark, str(folder), work_dir=str(tmp_path / "w"), max_files_per_trigger=1).collect())
+    assert got == [("", 1), ("", 2), ("", 3), ("a", 1), ("a", 2), ("a", 3),
+                   ("b", 1), ("b", 2), ("b", 3)]
