@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, mixing, near_duplicates, quality, secret_scan, topk, url_filter
+from rivulet.llm import (
+    bpe,
+    line_runs,
+    mixing,
+    near_duplicates,
+    page_text,
+    quality,
+    scoring,
+    secret_scan,
+    topk,
+    url_filter,
+)
 from rivulet.session import configure
 
 
@@ -74,3 +85,22 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, at 85 percent."""
     found = near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), 85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = page_text.main_text(table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages that stand in an earlier one."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_runs.drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probabilities of every document; a seventh of them is held out from training."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scoring.score_documents(docs, held_out, tokenizer_file("piece_bpe_32k.model"))
