@@ -11,7 +11,8 @@ encoded as one, until all joints agree.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.words import utf8
 
+#: Letters and the punctuation after them. No tokenizer that treats words apart joins
+#: these; an apostrophe or the signs of special tokens may belong to what is before.
+STEM = re.compile(rb"([A-Za-z\x80-\xFF]*[A-Za-z])([!#$%&()*+,./:;=?@][^|]*)?")
+
 #: Bytes that the rolling hash looks at, and how rare it makes a cut among spaces.
 WINDOW, ONE_IN = 8, 256
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -33,17 +38,19 @@ class Recent:
         self.new: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
-    def fill(self, keys: Iterable[bytes]) -> dict[bytes, bytes]:
-        """A table that has all the keys; absent ones are made together."""
-        new, old = self.new, self.old
-        if len(new) > self.entries:
-            self.old = old = new
-            self.new = new = {}
-        if absent := [k for k in set(keys) if k not in new]:
-            new.update((k, old[k]) for k in absent if k in old)
-            if absent := [k for k in absent if k not in new]:
-                new.update(zip(absent, self.make(absent), strict=True))
-        return new
+    def look_up(self, keys: list[bytes]) -> list[bytes]:
+        """The values of the keys; absent ones are made together."""
+        found = [*map(self.new.get, keys)]
+        if None in found:
+            if len(self.new) > self.entries:
+                self.old, self.new = self.new, {}
+            absent = {k for k, v in zip(keys, found, strict=True) if v is None}
+            kept = {k: self.old[k] for k in absent if k in self.old}
+            made = [k for k in absent if k not in kept]
+            kept.update(zip(made, self.make(made), strict=True))
+            self.new.update(kept)
+            found = [kept[k] if v is None else v for k, v in zip(keys, found, strict=True)]
+        return found
 
 
 def cuts(text: bytes) -> list[int]:
@@ -62,29 +69,46 @@ def cuts(text: bytes) -> list[int]:
 class ChunkEncoder:
     """Encodes texts with a tokenizer file; ids are little-endian unsigned 32-bit."""
 
-    def __init__(self, file: str, words: int = 400_000, chunks: int = 20_000):
+    def __init__(self, file: str, words: int = 300_000, chunks: int = 5_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        parts = ["It's", "2x", "(é)", "́a", "..."]
-        whole = self.encode_apart([" \n".join(parts).encode()])[0]
-        self.word_wise = whole == b"".join(self.encode_apart([p.encode() for p in parts]))
-        self.words = Recent(self.encode_apart, words)
+        self.word_wise = self.same_apart(" \n", ["It's", "2x", "(é)", "\u0301a", "..."])
+        self.stem_wise = self.word_wise and self.same_apart("", ["Ab", ".", "é", "%%%", "x", "!!"])
+        self.lowers = len(set(self.encode_apart([b"ABCXYZ", b"abcxyz"]))) == 1
+        self.stems = Recent(self.encode_apart, words)
+        self.words = Recent(self.encode_words, words)
         self.chunks = Recent(self.encode_chunks, chunks)
 
     def encode_apart(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def same_apart(self, between: str, parts: list[str]) -> bool:
+        whole = self.encode_apart([between.join(parts).encode()])[0]
+        return whole == b"".join(self.encode_apart([p.encode() for p in parts]))
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Many new words are known ones with other capitals or punctuation."""
+        if not self.stem_wise:
+            return self.encode_apart(words)
+        split = []
+        for word in words:
+            if found := STEM.fullmatch(word):
+                stem = found[1].lower() if self.lowers else found[1]
+                split.append((stem, found[2]) if found[2] else (stem,))
+            else:
+                split.append((word,))
+        found = iter(self.stems.look_up([part for parts in split for part in parts]))
+        return [b"".join([next(found) for _ in parts]) for parts in split]
+
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         if not self.word_wise:
             return self.encode_apart(chunks)
-        split = [c.split() for c in chunks]
-        known = self.words.fill(w for words in split for w in words)
-        return [b"".join([known[w] for w in words]) for words in split]
+        return [b"".join(self.words.look_up(c.split())) for c in chunks]
 
     def joint_agrees(self, left: bytes, right: bytes) -> bool:
         """Whether the words at the joint give the same tokens together and apart."""
@@ -102,8 +126,7 @@ class ChunkEncoder:
                 merged.append(chunk)
             else:
                 merged[-1] += chunk
-        known = self.chunks.fill(merged)
-        return b"".join([known[c] for c in merged])
+        return b"".join(self.chunks.look_up(merged))
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
