@@ -73,14 +73,13 @@ def marker_topic(server: str) -> str:
     return f"{server}.transaction"
 
 
-def distinct_messages(df: DataFrame, dedupe_delay: str = "10 minutes") -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): redelivered copies dropped.
 
-    On a stream, copies share the broker timestamp, so the deduplication
-    state is bounded by a watermark on it.
+    On a stream, every message id is kept as state, however late a partition
+    comes: a watermark would drop its messages. The session's state store
+    should be RocksDB, which holds that state on disk.
     """
-    if df.isStreaming:
-        return df.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     return df.dropDuplicates(MESSAGE_ID)
 
 
@@ -147,10 +146,15 @@ def log_index(file_col: str = "log_file", pos_col: str = "log_pos") -> Column:
     return F.coalesce(num, F.lit(0)) * F.lit(4294967296) + F.coalesce(F.col(pos_col), F.lit(0))
 
 
-def table_condition(databases: list[str], tables: list[str]) -> Column:
+def _names(names: list[str] | str) -> list[str]:
+    """A list of names, which may be given as comma-separated text."""
+    return [n.strip() for n in names.split(",")] if isinstance(names, str) else list(names)
+
+
+def table_condition(databases: list[str] | str, tables: list[str] | str) -> Column:
     """Source db listed and ``db.table`` listed (exact, case-sensitive)."""
     full = F.concat_ws(".", F.col("db"), F.col("table_name"))
-    return F.col("db").isin(list(databases)) & full.isin(list(tables))
+    return F.col("db").isin(_names(databases)) & full.isin(_names(tables))
 
 
 def filter_tables(df: DataFrame, databases: list[str], tables: list[str]) -> DataFrame:

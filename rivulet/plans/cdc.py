@@ -206,6 +206,9 @@ def _merge_current(spark: SparkSession, changes: DataFrame, key: str, columns: l
     if target is None:
         target = as_target(changes.limit(0).drop("_deleted", "_version"),
                            changes.schema["_version"].dataType.simpleString())
+    for field in changes.schema:
+        if field.name not in target.columns:  # the table has got a column since
+            target = target.withColumn(field.name, F.lit(None).cast(field.dataType))
     merged = merge_into(target, changes.select(*target.columns), [key])
     path = tables.commit(merged, root)
     return current_rows(spark.read.parquet(path)).select(key, *columns)

@@ -45,10 +45,12 @@ def select_sensor_rows_sql(spark: SparkSession, data_dir: str, sensor: str = "se
     return spark.sql(SELECT_SENSOR_ROWS_SQL.format(view=view, sensor=sensor.replace("'", "''")))
 
 
-def partition_by_sensor(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def partition_by_sensor(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Readings hash-partitioned by exact id: all rows of a sensor share a
-    partition; the rows themselves are unchanged."""
-    return _readings(spark, data_dir).repartition(partitions, F.col("id"))
+    partition; the rows themselves are unchanged. The number of partitions is
+    the session's for shuffles unless given."""
+    given = [partitions] if partitions else []
+    return _readings(spark, data_dir).repartition(*given, F.col("id"))
 
 
 def group_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def hash_code_column(spark: SparkSession, data_dir: str, factor: int = 23) -> Da
     once per distinct id and joined back, since ids repeat across readings."""
     r = _readings(spark, data_dir).select("seq", "id", F.col("timestamp").alias("ts"))
     udfs.register_hash_code(spark, "hash_code", factor)
-    out = udfs.per_distinct_value(r, "id", {"hash_code": udfs.hash_code(F.col("id"), factor)})
+    out = r.withColumn("hash_code", udfs.hash_code(F.col("id"), factor))
     return out.select("seq", "id", "ts", "hash_code")
 
 

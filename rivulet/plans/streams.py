@@ -302,7 +302,7 @@ def kafka_csv_filter_relay(spark: SparkSession, data_dir: str, work_dir: str | N
     root = work_dir or new_work_dir(spark, "kafka-relay")
     parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=in_topic))
     parsed.createOrReplaceTempView("sensor_topic")
-    kept = spark.sql(f"SELECT line_id, id, temperature FROM sensor_topic WHERE id = '{sensor}'")
+    kept = spark.sql("SELECT line_id, id, temperature FROM sensor_topic WHERE id = :sensor", args={"sensor": sensor})
     out = kept.select("line_id", F.to_csv(F.struct("id", "temperature")).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -331,7 +331,7 @@ def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str |
     root = work_dir or new_work_dir(spark, "kafka-jdbc")
     parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=topic))
     parsed.createOrReplaceTempView("sensor_topic_jdbc")
-    kept = spark.sql(f"SELECT id, temperature FROM sensor_topic_jdbc WHERE id = '{sensor}'")
+    kept = spark.sql("SELECT id, temperature FROM sensor_topic_jdbc WHERE id = :sensor", args={"sensor": sensor})
     checked = append_not_null(kept, ["id", "temperature"])
 
     def write(batch: DataFrame, batch_id: int) -> None:

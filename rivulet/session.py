@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Spark's default, which keeps all state in memory.
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
@@ -23,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
     executors need this package: it is zipped once per session and added
     with ``addPyFile``, as ``--py-files`` would do.
     """
+    if spark.conf.get(STATE_STORE, None) in (None, DEFAULT_STORE):
+        spark.conf.set(STATE_STORE, DEFAULT_STORE.replace("HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"))
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

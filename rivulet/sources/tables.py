@@ -20,13 +20,11 @@ def stream_table(
 ) -> DataFrame:
     """The same table read as a stream of files, with its declared schema.
 
-    Every file named ``<name>.parquet`` or ``<name>*.parquet`` in the folder is
-    one arrival; ``max_files_per_trigger`` bounds a micro-batch.
+    The table is ``<name>.parquet``, a file or a folder of part files, together
+    with any ``<name>-*.parquet``. Every file is one arrival;
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -281,3 +281,37 @@ def test_running_word_count_of_text_files(spark, tmp_path):
         spark, str(folder), work_dir=str(tmp_path / "w"), max_files_per_trigger=1).collect())
     assert got == [("", 1), ("", 2), ("", 3), ("a", 1), ("a", 2), ("a", 3),
                    ("b", 1), ("b", 2), ("b", 3)]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    """Part files have names of their own; a table of similar name isn't read."""
+    table = read_table(spark, sf0001, "sensor_readings")
+    table.repartition(3).write.parquet(f"{scratch}/in/sensor_readings.parquet")
+    table.limit(5).write.parquet(f"{scratch}/in/sensor_readings_old.parquet")
+    q = (stream_table(spark, f"{scratch}/in", "sensor_readings").writeStream.format("parquet")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out"))
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == table.count()
+
+
+def test_change_stream_keeps_messages_of_a_lagging_partition(spark, sf0001, scratch):
+    """Partitions that arrive one after another, over restarts, lose nothing."""
+    from rivulet.plans.cdc import cdc_flat_json
+    from rivulet.plans.cdc_streams import cdc_flat_json_stream
+
+    for last in (2, 4):
+        split_table(sf0001, "change_log", f"{scratch}/in", 4, "partition", 0 if last == 2 else 2, last)
+        got = cdc_flat_json_stream(spark, f"{scratch}/in", f"{scratch}/work")
+    assert sorted(map(str, got.collect())) == sorted(map(str, cdc_flat_json(spark, sf0001).collect()))
+
+
+def test_csv_files_fail_on_malformed_records_whatever_is_selected(spark, scratch):
+    """The broken lines are made up for the test."""
+    from rivulet.sources.csv import read_sensor_csv
+
+    spark.createDataFrame([(" sensor_1,5,1.5",)], "value string").write.text(f"{scratch}/good")
+    assert read_sensor_csv(spark, f"{scratch}/good").first()[0] == " sensor_1"
+    for i, line in enumerate(["sensor_1,5,1.5,x", "sensor_1,5", "sensor_1,x,1.5"]):
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/bad{i}")
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read_sensor_csv(spark, f"{scratch}/bad{i}").select("id").collect()
