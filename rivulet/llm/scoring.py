@@ -1,9 +1,8 @@
 """Scoring documents with a subword lattice.
 
 The pieces of an existing vocabulary cut a word in many ways. Its probability is the
-sum over all of them, found by a forward pass in log space. The weights of the pieces
-start from the vocabulary's own scores and are fitted to the training documents by one
-step of expectation maximisation. A word seen in training is one more way through its
+sum over all of them, found by a forward pass in log space. The pieces weigh what the
+vocabulary's own scores say. A word seen in training is one more way through its
 lattice, weighted by its frequency against the chance of meeting a new word. A document
 is its words and one end.
 """
@@ -11,7 +10,7 @@ is its words and one end.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -25,11 +24,10 @@ from rivulet.llm.words import utf8
 
 #: Marks the start of a word in the vocabulary; a text's end is a piece too.
 START, END = "▁", "</s>"
-#: How many training pieces the starting weights count for.
-PRIOR = 1000.0
+WORDS_A_TASK = 50_000
 
 
-def starting_weights(model_file: str) -> dict[str, float]:
+def piece_weights(model_file: str) -> dict[str, float]:
     """Piece to probability from the scores of a SentencePiece model.
 
     The scores of a BPE vocabulary are minus the rank of each merge; by Zipf's law, a
@@ -53,44 +51,17 @@ class Lattice:
         self.logs = {p: math.log(w) for p, w in weights.items()}
         self.longest = max((len(p) for p in self.logs if p[0] != "<"), default=1)
 
-    def edges(self, word: str) -> Iterator[tuple[int, int, float, tuple[str, ...]]]:
-        """Start, end, log weight and pieces, by ascending end."""
-        text, logs = START + word, self.logs
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if (weight := logs.get(text[start:end])) is not None:
-                    yield start, end, weight, (text[start:end],)
-            if text[end - 1] not in logs:
-                spelt = tuple(f"<0x{b:02X}>" for b in text[end - 1].encode())
-                yield end - 1, end, sum(logs[b] for b in spelt), spelt
-
     def score(self, word: str) -> float:
         """Natural logarithm of the word's probability."""
-        return self.forward(len(word) + 1, self.edges(word))[-1]
-
-    @staticmethod
-    def forward(size: int, edges) -> list[float]:
-        reached = [0.0] + [-math.inf] * size
-        for start, end, weight, _ in edges:
-            new, old = reached[start] + weight, reached[end]
-            if old == -math.inf:
-                reached[end] = new
-            else:
-                high, low = (new, old) if new > old else (old, new)
-                reached[end] = high + math.log1p(math.exp(low - high))
-        return reached
-
-    def expected(self, word: str, count: float, into: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``count`` such words."""
-        edges = list(self.edges(word))
-        size = len(word) + 1
-        ahead = self.forward(size, edges)
-        turned = sorted(((size - e, size - s, w, p) for s, e, w, p in edges), key=lambda x: x[1])
-        behind = self.forward(size, turned)
-        for start, end, weight, pieces in edges:
-            share = math.exp(ahead[start] + weight + behind[size - end] - ahead[-1]) * count
-            for piece in pieces:
-                into[piece] += share
+        text, logs, reached = START + word, self.logs, [0.0]
+        for end in range(1, len(text) + 1):
+            begin = max(0, end - self.longest)
+            ways = [reached[start] + logs[text[start:end]] for start in range(begin, end) if text[start:end] in logs]
+            if text[end - 1] not in logs:
+                ways.append(reached[-1] + sum(logs[f"<0x{b:02X}>"] for b in text[end - 1].encode()))
+            high = max(ways)
+            reached.append(high + math.log(sum([math.exp(way - high) for way in ways])) if len(ways) > 1 else high)
+        return reached[-1]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,26 +75,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([held[w] for w in words], pa.int64())], names=["word", "learned", "held"])
 
 
-def fitted_weights(words: DataFrame, texts: int, start: Mapping[str, float]) -> dict[str, float]:
-    """Weights after one step of expectation maximisation over the training words.
-
-    What comes back to the driver has a row per piece of the vocabulary.
-    """
-    lattice = Lattice(start)
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        into: dict[str, float] = defaultdict(float)
-        for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["learned"].to_pylist(), strict=True):
-                lattice.expected(word, n, into)
-        yield pa.RecordBatch.from_arrays([pa.array(list(into), pa.string()), pa.array(list(into.values()), pa.float64())], names=["piece", "n"])
-
-    rows = words.where("learned > 0").select("word", "learned").mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
-    counts = {r["piece"]: r["n"] for r in rows} | {END: float(texts)}
-    total = sum(counts.values()) + PRIOR
-    return {p: (counts.get(p, 0.0) + PRIOR * w) / total for p, w in start.items()}
-
-
 def score_documents(docs: DataFrame, held_out: Column, model_file: str, common: int = 100_000) -> DataFrame:
     """Log10 probabilities of every document, with what was learned from the others.
 
@@ -131,7 +82,7 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
     Tokens are the words, A to Z in lower case, and one end. ``base_score`` is that of
     single words with one added to each count; ``score`` that of the subword lattice.
     Every row stays; a null text is empty, a null ``held_out`` false. Without training
-    documents, only the starting weights speak.
+    documents, only the vocabulary speaks.
 
     The ``common`` most frequent words go to every worker, which settles most of a
     text. The other words are counted per document and joined.
@@ -143,7 +94,7 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
     texts = docs.where("not held_out").count()
     n, kinds, once = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0), F.count_if(F.col("learned") == 1)).first()
     n, kinds = n + texts, kinds + (texts > 0)
-    lattice = Lattice(fitted_weights(words, texts, starting_weights(model_file)))
+    lattice = Lattice(piece_weights(model_file))
     added = math.log10(n + kinds + 1)
     new = (once + 1) / (n + 2)  # after Good and Turing
 
@@ -151,12 +102,17 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
         return pa.array([lattice.score(w) / math.log(10) for w in spelt.to_pylist()], pa.float64())
 
     score.__annotations__ = {"spelt": pa.Array, "return": pa.Array}
-    scored = words.select("word", "learned", (F.col("learned") + F.col("held")).alias("n"), F.arrow_udf(score, "double")("word").alias("score"))
+    # Scoring takes long for its few bytes, so it needs more tasks than a shuffle gives.
+    dealt = words.repartition(words.count() // WORDS_A_TASK + 1, "word")
+    scored = dealt.select("word", "learned", (F.col("learned") + F.col("held")).alias("n"), F.arrow_udf(score, "double")("word").alias("score"))
     seen = F.log10(F.col("learned") * ((1 - new) / max(n, 1)) + new * F.pow(F.lit(10.0), F.col("score")))
     scored = stored(scored.withColumn("score", F.when(F.col("learned") > 0, seen).otherwise(F.col("score") + math.log10(new))), "word-scores")
     rows = scored.orderBy(F.desc("n"), "word").limit(common).select("word", "learned", "score").toPandas()
-    known = spark.sparkContext.broadcast({
-        w.encode(): (int(c > 0), math.log10(c + 1) - added, s) for w, c, s in zip(rows["word"], rows["learned"], rows["score"], strict=True)})
+    known = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(rows["word"])})
+    # The last row is for words that are not common.
+    values = np.zeros((len(rows) + 1, 3))
+    values[:-1] = np.stack([rows["learned"] > 0, np.log10(rows["learned"] + 1.0) - added, rows["score"]], 1)
+    values = spark.sparkContext.broadcast(values)
     end = (int(texts > 0), math.log10(texts + 1) - added, math.log10(texts * (1 - new) / max(n, 1) + new * math.exp(lattice.logs[END])))
 
     rare = T.StructType([T.StructField("word", T.StringType()), T.StructField("times", T.LongType())])
@@ -167,9 +123,9 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
         table, out = known.value, []
         for text in utf8(texts):
             tokens = text.lower().split()
-            found = [end, *[x for w in tokens if (x := table.get(w))]]
-            seen, base, model = np.array(found).sum(0)
-            left = Counter(w for w in tokens if w not in table) if len(found) <= len(tokens) else {}
+            places = [table.get(w, -1) for w in tokens]
+            seen, base, model = values.value[places].sum(0) + end if places else end
+            left = Counter(w for w, place in zip(tokens, places, strict=True) if place < 0)
             out.append({"n_tokens": len(tokens) + 1, "n_known": int(seen), "base_score": base, "score": model,
                         "rare": [{"word": w.decode(), "times": c} for w, c in left.items()]})
         return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
