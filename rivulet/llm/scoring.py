@@ -56,7 +56,7 @@ class Lattice:
         text, logs, reached = START + word, self.logs, [0.0]
         for end in range(1, len(text) + 1):
             begin = max(0, end - self.longest)
-            ways = [reached[start] + logs[text[start:end]] for start in range(begin, end) if text[start:end] in logs]
+            ways = [reached[start] + log for start in range(begin, end) if (log := logs.get(text[start:end])) is not None]
             if text[end - 1] not in logs:
                 ways.append(reached[-1] + sum(logs[f"<0x{b:02X}>"] for b in text[end - 1].encode()))
             high = max(ways)
