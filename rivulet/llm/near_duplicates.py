@@ -3,23 +3,24 @@
 A document is its set of word shingles. Of its signature, the first symbols are cut
 into chunks. Two signatures that differ in few symbols have, by the pigeonhole
 principle, a chunk that differs in at most one; so documents meet in a bucket for
-each chunk with one symbol left out. Candidates are then confirmed on the full sets.
+each chunk with one symbol left out.
 
-A bucket first yields, for each member, the one most like it. Once these links have
-joined most of a family, only pairs between different components are left to test.
-So a family of any size gives few rows, and no link is lost.
+Buckets join documents with close signatures into families, which hold every pair that
+may be linked. Within a family, links are decided on the full sets. Both steps look for
+what a document reaches, and return one row for each document reached instead of all
+pairs. So a family of any size gives few rows, and no component is torn apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from math import comb, sqrt
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +29,11 @@ from rivulet.llm.storage import hidden, stored
 from rivulet.llm.words import utf8
 
 #: Symbols of 16 bits in a signature, and how many of them are indexed.
-SYMBOLS, INDEXED = 192, 48
-#: Members of a bucket that one task compares with as many others.
+SYMBOLS, INDEXED = 96, 48
+#: Members of a bucket that are compared with as many others at a time.
 BLOCK = 2048
+#: The same for members of a family, and how many shingles count as one more member.
+TEXTS, LONG = 128, 4000
 #: A pair at the threshold is missed about this rarely.
 MISSED = 1e-6
 
@@ -78,14 +81,14 @@ def signature(found: np.ndarray) -> bytes:
 
 
 @cache
-def allowed_errors(similarity: int) -> int:
-    """Indexed symbols in which documents of this similarity (in percent) may differ."""
+def allowed_errors(similarity: int, symbols: int = INDEXED) -> int:
+    """In how many of the symbols documents of this similarity (in percent) may differ."""
     p, missed = 1 - similarity / 100, 1.0
-    for errors in range(INDEXED + 1):
-        missed -= comb(INDEXED, errors) * p**errors * (1 - p) ** (INDEXED - errors)
+    for errors in range(symbols + 1):
+        missed -= comb(symbols, errors) * p**errors * (1 - p) ** (symbols - errors)
         if missed < MISSED:
             return errors
-    return INDEXED
+    return symbols
 
 
 def bucket_keys(symbols: np.ndarray, errors: int) -> np.ndarray:
@@ -135,107 +138,104 @@ def _keyed(errors: int):
     return F.arrow_udf(keys, "array<long>")
 
 
-def _close_pairs(symbols: np.ndarray, others: np.ndarray, errors: int, similarity: int) -> np.ndarray:
-    """How many symbols agree, or 0 where a pair is too far apart to be linked."""
-    agree = np.zeros((len(symbols), len(others)), np.uint8)
-    for i in range(SYMBOLS):
-        agree += symbols[:, i, None] == others[None, :, i]
-        if i == INDEXED - 1:
-            near = agree >= INDEXED - errors
-    share = similarity / 100
-    least = SYMBOLS * (share - 5 * sqrt(share * (1 - share) / SYMBOLS))
-    return np.where(near & (agree >= least), agree, 0)
+#: Whether the member at a place is linked to each of those at other places.
+Linked = Callable[[int, np.ndarray], np.ndarray]
 
 
-def _candidates(errors: int, similarity: int, crossing: bool):
-    """Candidate pairs of each block pair of a bucket; the rows come sorted by it.
+def _reached(members: np.ndarray, linked: Linked) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that join the members as all their links would.
 
-    Either each member with the one most like it, or all pairs between components.
+    Each member is tested only against those that none has reached yet.
     """
-    def pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        symbols = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-        nodes, right = group["node"].to_numpy(), group["right"].to_numpy(zero_copy_only=False)
-        same = group["i"][0].as_py() == group["j"][0].as_py()
-        a = np.arange(len(nodes)) if same else np.flatnonzero(~right)
-        b = a if same else np.flatnonzero(right)
-        agree = _close_pairs(symbols[a], symbols[b], errors, similarity)
-        agree[nodes[a][:, None] >= nodes[b][None, :] if same else np.zeros(agree.shape, bool)] = 0
-        if crossing:
-            parts = group["component"].to_numpy()
-            agree[parts[a][:, None] == parts[b][None, :]] = 0
-            x, y = np.nonzero(agree)
-        elif agree.size:
-            best = agree.argmax(0)
-            y = np.flatnonzero(agree[best, np.arange(len(b))])
-            x = best[y]
-        else:
-            x = y = np.zeros(0, int)
-        return nodes[a[x]], nodes[b[y]]
+    while len(members) > 1:
+        waiting, members = [members[0]], members[1:]
+        while waiting and len(members):
+            one = waiting.pop()
+            found = linked(one, members)
+            if found.any():
+                yield one, members[found]
+                waiting.extend(members[found])
+                members = members[~found]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-        for batch in batches:
-            here = pa.Table.from_batches([batch])
-            rest = pa.concat_tables([rest, here]) if rest is not None else here
-            starts = _group_starts(rest)
-            if len(starts) > 1:
-                yield _both([pairs(rest.slice(s, e - s)) for s, e in zip(starts[:-1], starts[1:], strict=True)])
-                rest = rest.slice(starts[-1])
-        if rest is not None and len(rest):
-            starts = [*_group_starts(rest), len(rest)]
-            yield _both([pairs(rest.slice(s, e - s)) for s, e in zip(starts[:-1], starts[1:], strict=True)])
 
-    return run
+def _by_signature(rows: pa.Table, differ: int) -> Linked:
+    symbols = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+    return lambda one, others: (symbols[one] != symbols[others]).sum(-1) <= differ
+
+
+def _by_shingles(rows: pa.Table, similarity: int, length: int) -> Linked:
+    sets = [shingles(text, length) for text in utf8(rows["text"].combine_chunks())]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    kinds, places = np.unique(np.concatenate(sets), return_inverse=True)
+
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        has = np.zeros(len(kinds), bool)
+        has[places[ends[one] - sizes[one]:ends[one]]] = True
+        both = np.add.reduceat(has[places], ends - sizes, dtype=np.int64)[others]
+        return 100 * both >= similarity * (sizes[one] + sizes[others] - both)
+
+    return linked
 
 
-def _group_starts(rows: pa.Table) -> list[int]:
+def _group_starts(rows: pa.Table) -> np.ndarray:
     new = np.zeros(len(rows), bool)
     new[:1] = True
     for c in ("key", "i", "j"):
         values = rows[c].to_numpy()
         new[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(new).tolist()
+    return np.flatnonzero(new)
 
 
-def _both(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-    once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(once[:, 0], pa.int64()), pa.array(once[:, 1], pa.int64())], names=["a", "b"])
+def _joined_by_signature(rows: pa.Table, starts: np.ndarray, differ: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Most buckets are small, so all are tested against their first member at once."""
+    linked, ends = _by_signature(rows, differ), np.append(starts[1:], len(rows))
+    first = np.repeat(starts, ends - starts)
+    found = linked(first, np.arange(len(rows)))
+    for start in np.unique(first[~found]):
+        end = ends[np.searchsorted(starts, start)]
+        if end - start > 2:
+            yield from _reached(np.arange(start, end), linked)
+            found[start:end] = False
+    yield first[found], np.flatnonzero(found)
 
 
-def _compare(members: DataFrame, classes: DataFrame, errors: int, similarity: int, crossing: bool) -> DataFrame:
-    """Candidate pairs among the members (key, count, node, component) of buckets.
+def _joined_by_shingles(rows: pa.Table, starts: np.ndarray, similarity: int, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
+        for one, others in _reached(np.arange(end - start), _by_shingles(rows.slice(start, end - start), similarity, length)):
+            yield one + start, others + start
 
-    A large bucket is cut into blocks, and each pair of blocks is a task's work.
+
+def _links(members: DataFrame, blocks: Column, joined: Callable, *settings: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the nodes of each key as all their links would.
+
+    The nodes of a key are cut into blocks, and any two blocks are compared apart.
     """
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    cut = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grid = cut.withColumn("other", other).select(
-        "key", "node", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        (F.col("block") > F.col("other")).alias("right"))
-    signed = grid.join(classes.select("node", "signature"), "node")
-    dealt = signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    return dealt.mapInArrow(_candidates(errors, similarity, crossing), "a long, b long").distinct()
-
-
-def _confirmed(pairs: DataFrame, described: DataFrame, similarity: int, length: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, stored."""
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(utf8(left), utf8(right), strict=True):
-            x, y = shingles(a, length), shingles(b, length)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= similarity * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    linked.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
-    pairs = stored(pairs, "pairs")
-    asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = stored(described.select("node", "text").join(asked, "node", "left_semi").dropDuplicates(["node"]), "texts")
-    text = lambda node: texts.select(F.col("node").alias(node), F.col("text").alias(f"text_{node}"))
-    joined = pairs.join(text("a"), "a").join(text("b"), "b")
-    return stored(joined.where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b"), "links")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+            nodes = rows["node"].to_numpy()
+            pairs = [np.stack(np.broadcast_arrays(nodes[a], nodes[b]), 1) for a, b in joined(rows, starts, *settings)]
+            once = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=0)
+            once = once[once[:, 0] != once[:, 1]]
+            return pa.RecordBatch.from_arrays([pa.array(once[:, 0]), pa.array(once[:, 1])], names=["a", "b"])
+
+        rest: pa.Table | None = None
+        for batch in batches:
+            here = pa.Table.from_batches([batch])
+            rest = pa.concat_tables([rest, here]) if rest is not None else here
+            starts = _group_starts(rest)
+            if len(starts) > 1:  # the last group may go on in the next batch
+                yield found(rest.slice(0, starts[-1]), starts[:-1])
+                rest = rest.slice(starts[-1])
+        if rest is not None and len(rest):
+            yield found(rest, _group_starts(rest))
+
+    cut = members.withColumn("blocks", blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    paired = cut.withColumn("other", F.explode(others)).select(
+        *members.columns, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    dealt = paired.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> DataFrame:
@@ -246,21 +246,25 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> D
     null or have no words are linked with nothing and keep their own doc_id; rows
     without doc_id take part but name a component only among themselves (null).
     """
-    errors = allowed_errors(similarity)
     described = docs.select(docs["doc_id"], docs["text"]).withColumn("about", _described(length)("text"))
-    described = stored(described.select("doc_id", "text", "about.*"), "signatures")
+    described = stored(described.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "about.*"), "signatures")
     # Equal sets are one node from here on.
-    classes = stored(described.where("node is not null").select("node", "signature").dropDuplicates(["node"]), "classes")
-    keys = classes.select("node", F.explode(_keyed(errors)("signature")).alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1")
-    members = stored(keys.join(shared, "key"), "buckets")
-
-    alike = _compare(members.withColumn("component", F.col("node")), classes, errors, similarity, False)
-    links = _confirmed(alike, described, similarity, length)
-    parts = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    crossing = _compare(parts.join(divided, "key", "left_semi"), classes, errors, similarity, True)
-    links = links.union(_confirmed(crossing, described, similarity, length))
+    classes = stored(described.where("node is not null").select("node", "row", "n_shingles", "signature").dropDuplicates(["node"]), "classes")
+
+    keys = classes.select("node", F.explode(_keyed(allowed_errors(similarity))("signature")).alias("key"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("count"), F.bit_xor("node").alias("members")).where("count > 1")
+    # Near copies share many buckets; of those with the same members, one is enough.
+    buckets = buckets.groupBy("count", "members").agg(F.min("key").alias("key")).select("key", "count")
+    members = stored(keys.join(buckets, "key"), "buckets").join(classes.select("node", "signature"), "node")
+    close = _links(members, F.ceil(F.col("count") / BLOCK), _joined_by_signature, allowed_errors(similarity, SYMBOLS))
+
+    families = components(close).withColumnRenamed("component", "key").join(classes.select("node", "row", "n_shingles"), "node")
+    families = stored(families, "families")
+    sizes = families.groupBy("key").agg(F.greatest(F.count("*"), F.sum("n_shingles") / LONG).alias("size"))
+    texts = families.join(sizes, "key").select("key", "node", "row", "size").join(described.select("row", "text"), "row")
+    # Blocks grow with the root of the family, and so does the number of copies of a text.
+    blocks = F.ceil(F.col("size") / F.greatest(F.lit(TEXTS), 4 * F.sqrt("size")))
+    links = _links(texts, blocks, _joined_by_shingles, similarity, length)
 
     joined = described.select("doc_id", "n_shingles", "node").join(components(links), "node", "left")
     joined = joined.withColumn("component", F.coalesce("component", "node"))
