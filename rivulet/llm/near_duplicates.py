@@ -261,7 +261,9 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> D
     families = components(close).withColumnRenamed("component", "key").join(classes.select("node", "row", "n_shingles"), "node")
     families = stored(families, "families")
     sizes = families.groupBy("key").agg(F.greatest(F.count("*"), F.sum("n_shingles") / LONG).alias("size"))
-    texts = families.join(sizes, "key").select("key", "node", "row", "size").join(described.select("row", "text"), "row")
+    # Stored, it has a known size, and texts outside of families needn't be shuffled while it is small.
+    asked = stored(families.join(sizes, "key").select("key", "node", "row", "size"), "asked")
+    texts = asked.join(described.select("row", "text"), "row")
     # Blocks grow with the root of the family, and so does the number of copies of a text.
     blocks = F.ceil(F.col("size") / F.greatest(F.lit(TEXTS), 4 * F.sqrt("size")))
     links = _links(texts, blocks, _joined_by_shingles, similarity, length)
