@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import small_batches
 from rivulet.llm.words import utf8
 
 #: Letters and the punctuation after them. No tokenizer that treats words apart joins
@@ -173,5 +174,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
 
     Columns of these names are replaced. Every row stays, repeated rows too.
     """
-    kept = docs.withColumn("ids", encoded(docs[text], tokenizer_file))
+    kept = small_batches(docs).withColumn("ids", encoded(docs[text], tokenizer_file))
     return kept.withColumn("n_tokens", F.floor(F.length("ids") / 4)).withColumn("decoded", decoded(F.col("ids"), tokenizer_file))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.storage import hidden, stored
+from rivulet.llm.storage import hidden, small_batches, stored
 from rivulet.llm.words import utf8
 
 DOC = ["doc_id", "digest"]
@@ -84,7 +84,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     hashes are.
     """
     text = docs["text"]
-    parsed = docs.select(F.coalesce(docs["doc_id"], F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64(text).alias("digest"), _parsed(least_words)(text).alias("p"))
+    parsed = small_batches(docs).select(F.coalesce(docs["doc_id"], F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64(text).alias("digest"), _parsed(least_words)(text).alias("p"))
     parsed = stored(parsed.where(F.size("p.runs") > 0).select(*DOC, "p.ids", "p.runs").dropDuplicates(DOC), "lines")
     lines = parsed.select(*DOC, F.posexplode("ids").alias("line", "rank"))
     shared = lines.groupBy("rank").count().where("count > 1").select("rank")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.components import components
-from rivulet.llm.storage import hidden, stored
+from rivulet.llm.storage import hidden, small_batches, stored
 from rivulet.llm.words import utf8
 
 #: Symbols of 16 bits in a signature, and how many of them are indexed.
@@ -45,7 +45,7 @@ _ADD = _random.integers(0, 1 << 32, SYMBOLS).astype(np.uint32)
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> D
     null or have no words are linked with nothing and keep their own doc_id; rows
     without doc_id take part but name a component only among themselves (null).
     """
-    described = docs.select(docs["doc_id"], docs["text"]).withColumn("about", _described(length)("text"))
+    described = small_batches(docs).select(docs["doc_id"], docs["text"]).withColumn("about", _described(length)("text"))
     described = stored(described.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "about.*"), "signatures")
     # Equal sets are one node from here on.
     classes = stored(described.where("node is not null").select("node", "row", "n_shingles", "signature").dropDuplicates(["node"]), "classes")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.llm.storage import small_batches
 from rivulet.llm.words import SPACES, utf8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
@@ -106,7 +107,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RUL
     Every row stays, repeated rows too. A null or empty text has no words and zero
     for every measure. Columns named ``measures`` or ``failures`` are replaced.
     """
-    kept = docs.drop("measures", "failures")
+    kept = small_batches(docs).drop("measures", "failures")
     measured = kept.withColumn("measures", _measures(docs[text]))
     fields = measured.select("*", *[F.col(f"measures.{m}").alias(f"_measure_{m}") for m in MEASURES])
 

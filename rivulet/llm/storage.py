@@ -17,6 +17,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to hand texts to Python workers in small batches.
+
+    A worker holds several copies of a batch, and Spark's own batches take 64 MB.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    return df
+
+
 def hidden(df: DataFrame, *names: str) -> list[str]:
     """Helper column names that no column of ``df`` has, whatever its case."""
     taken = {c.lower() for c in df.columns}
