@@ -1,7 +1,7 @@
 """Command-line entry point: run one job over a table folder.
 
     python -m rivulet <job> --data-dir DIR [--output PATH] [--format parquet|csv|json]
-                            [--print] [--param name=value ...]
+                            [--param name=value ...]
 
 Without ``--output`` the result is printed by the executors (one line per
 row, as JSON). ``--param`` values are passed to the job as keyword
@@ -16,7 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.plans import cdc, cdc_streams, connectors, lines, readings, streams, text
+from rivulet.plans import cdc, cdc_streams, connectors, lines, monitoring, readings, streams, text
 from rivulet.sinks.console import print_rows
 
 # The jobs this command can run, by name.
@@ -88,6 +88,12 @@ JOBS = {
     "kafka_text_echo": streams.kafka_text_echo,
     "kafka_csv_filter_relay": streams.kafka_csv_filter_relay,
     "kafka_csv_to_jdbc_append": streams.kafka_csv_to_jdbc_append,
+    "sensor_outages": monitoring.sensor_outages,
+    "site_hourly_report": monitoring.site_hourly_report,
+    "temperature_jump_alerts": monitoring.temperature_jump_alerts,
+    "device_threshold_breaches": monitoring.device_threshold_breaches,
+    "work_order_bottlenecks": monitoring.work_order_bottlenecks,
+    "cdc_lost_changes": monitoring.cdc_lost_changes,
 }
 
 

@@ -33,6 +33,14 @@ def _readings_stream(spark, data_dir, max_files):
     return stream_table(spark, data_dir, "sensor_readings", max_files)
 
 
+def run_readings_job(spark: SparkSession, data_dir: str, name: str, step, state: str, schema: str,
+                     work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run a step with one carried state over the stream of readings; returns its rows."""
+    store = _store(spark, name, work_dir, ["rows"], [state])
+    run_stateful(_readings_stream(spark, data_dir, max_files_per_trigger), step, store)
+    return read_output(spark, store, "rows", schema)
+
+
 def running_max_by_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None,
                           ttl_seconds: int | None = None) -> DataFrame:

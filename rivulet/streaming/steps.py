@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import int32_remainder
 from rivulet.operators import aggregates, windows, words
 from rivulet.operators.merge import latest_per_key, merge_into
-from rivulet.operators.scan import RunningAgg, key_totals
+from rivulet.operators.scan import RunningAgg, key_totals, running
 
 
 def _scalar(df: DataFrame | None, expr):
@@ -45,6 +45,21 @@ def running_max_by_step(ttl_seconds: int | None = None):
     return step
 
 
+def temperature_jump_step(degrees: float = 10.0):
+    """Readings more than ``degrees`` from their sensor's reading before, by seq; null
+    temperatures are skipped. State: the last reading per sensor."""
+
+    def step(batch, _batch_id, prev):
+        rows = batch.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature")
+        last = RunningAgg("max", F.struct("seq", "temperature"), inclusive="last", exclusive="before")
+        out = running(rows, ["id"], ["seq"], [last], initial=prev.get("last"))
+        jumps = out.where(F.abs(F.col("temperature") - F.col("before.temperature")) > degrees)
+        alerts = jumps.select("seq", "id", F.col("before.temperature").alias("previous_temp"), "temperature")
+        return {"rows": alerts}, {"last": key_totals(rows, ["id"], [last], initial=prev.get("last"))}
+
+    return step
+
+
 def retract_count_avg_step(value: str = "temperature"):
     """Retract rows per reading; state: rows, non-null values and their sum
     per sensor."""
@@ -261,6 +276,7 @@ __all__ = [
     "running_max_by_step",
     "running_word_count_step",
     "top_rows",
+    "temperature_jump_step",
     "totals_to_count_avg",
     "tumble_count_avg_step",
     "upsert_latest_step",

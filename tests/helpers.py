@@ -10,7 +10,7 @@ import duckdb
 from rivulet.plans import expected
 
 TABLES = ["sensor_readings", "sensor_lines", "text_lines", "change_log", "schema_history",
-          "sensor_temp"]
+          "sensor_temp", "sensor_devices"]
 
 
 def _norm(v):
