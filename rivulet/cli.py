@@ -111,7 +111,7 @@ def parse_args(argv=None):
     ap = argparse.ArgumentParser(prog="rivulet", description=__doc__.split("\n\n")[0])
     ap.add_argument("job", choices=sorted(JOBS))
     ap.add_argument("--data-dir", required=True, help="folder holding <table>.parquet files")
-    ap.add_argument("--output", help="write the result here instead of printing it")
+    ap.add_argument("--output", help="write the result to this new folder instead of printing it")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     ap.add_argument("--param", action="append", default=[], help="job keyword argument name=value")
     return ap.parse_args(argv)
@@ -123,7 +123,7 @@ def main(argv=None) -> None:
     kwargs = dict(p.split("=", 1) for p in args.param)
     df = JOBS[args.job](spark, args.data_dir, **{k: _value(v) for k, v in kwargs.items()})
     if args.output:
-        df.write.mode("overwrite").format(args.format).save(args.output)
+        df.write.format(args.format).save(args.output)
     else:
         print_rows(df.select(F.to_json(F.struct(*df.columns)).alias("value")), label=args.job)
 

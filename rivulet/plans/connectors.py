@@ -4,7 +4,7 @@ search index, a message topic and a database table.
 Each job returns the rows it writes, and writes them when given a
 destination (a client factory, brokers or a connection). Writers that can be
 retried are made idempotent: hash fields and table keys keep the latest
-value, search documents carry ids, CSV folders are overwritten whole.
+value, search documents carry ids, CSV goes to a new folder.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def latest_temperature_hash(spark: SparkSession, data_dir: str, connect=None,
     rows = kvhash.latest_values(_readings(spark, data_dir))
     if connect is not None:
         kvhash.write_hash(rows, connect, name)
-    return rows
+    return rows.select("field", "value")
 
 
 def readings_to_search_index(spark: SparkSession, data_dir: str, connect=None,
@@ -92,7 +92,8 @@ def readings_to_text_topic(spark: SparkSession, data_dir: str, brokers: str | No
 
 
 def upsert_latest_temperature(spark: SparkSession, data_dir: str, connect=None,
-                              table: str = "sensor_temp", target_dir: str | None = None) -> DataFrame:
+                              table: str = "sensor_temp", target_dir: str | None = None,
+                              dialect: str = "standard") -> DataFrame:
     """Upsert each sensor's latest non-null temperature into ``sensor_temp``
     by id. The table's current rows come from the ``sensor_temp`` table;
     the merged table is returned (and, with ``connect``, the changed rows are
@@ -104,8 +105,8 @@ def upsert_latest_temperature(spark: SparkSession, data_dir: str, connect=None,
     target = as_target(read_table(spark, data_dir, "sensor_temp").select("id", "temp"), "bigint")
     merged = merge_into(target, changes.select(*target.columns), ["id"])
     if connect is not None:
-        jdbc.upsert(changes.select("id", "temp"), connect, table, "id", ["temp"])
+        jdbc.upsert(changes.select("id", "temp"), connect, table, "id", ["temp"], dialect=dialect)
     if target_dir:
-        merged.write.mode("overwrite").parquet(target_dir)
+        merged.write.parquet(target_dir)
         merged = spark.read.parquet(target_dir)
     return current_rows(merged)

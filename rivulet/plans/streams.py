@@ -171,7 +171,7 @@ def over_rows_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def upsert_latest_temperature_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                      max_files_per_trigger: int | None = None, connect=None,
-                                     table: str = "sensor_temp") -> DataFrame:
+                                     table: str = "sensor_temp", dialect: str = "standard") -> DataFrame:
     """Continuously upsert each sensor's latest temperature into the target
     (initially the ``sensor_temp`` table) by id; the reading with the largest
     seq wins even across micro-batches. With ``connect`` (a DB-API connection
@@ -186,9 +186,10 @@ def upsert_latest_temperature_stream(spark: SparkSession, data_dir: str, work_di
 
         def step_and_write(batch, batch_id, prev):
             outputs, states = step(batch, batch_id, prev)
-            winners = batch.where(F.col("temperature").isNotNull()).select(
-                "id", F.col("temperature").alias("temp"), "seq")
-            jdbc.upsert(winners, connect, table, "id", ["temp"], order="seq")
+            # only readings that won the merge: an older one that comes late isn't written
+            arrived = batch.select("id", F.col("seq").cast("bigint").alias("_version"))
+            winners = states["target"].join(arrived, ["id", "_version"], "left_semi")
+            jdbc.upsert(winners.select("id", "temp"), connect, table, "id", ["temp"], dialect=dialect)
             return outputs, states
 
         run_stateful(_readings_stream(spark, data_dir, max_files_per_trigger), step_and_write, store,

@@ -30,7 +30,7 @@ def insert_by_position(df: DataFrame, sink: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write headerless CSV files into the folder ``path`` (empty field for
-    null)."""
+    null). A folder that exists already is an error unless ``mode`` allows it."""
     df.write.mode(mode).options(**CSV_WRITE).csv(path)

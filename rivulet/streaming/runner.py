@@ -120,9 +120,11 @@ def flush(spark: SparkSession, store: CarriedState, step: Step, empty_batch: Dat
     the latest states and write its outputs as ``out/<name>_flush``
     (overwritten by a repeated flush, so it is idempotent)."""
     prev = {name: store.latest_state(spark, name) for name in store.states}
-    outputs, _, *_extra = step(empty_batch, -1, prev)
+    outputs, _, *extra = step(empty_batch, -1, prev)
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(store.output_dir(name + "_flush"))
+    for df in extra[0] if extra else []:
+        df.unpersist()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -32,13 +32,17 @@ def test_quarantine_law(spark, tmp_path):
     good = lines.parse_readings_quarantine(spark, d, quarantine_dir=q)
     got = {r.line_id: (r.id, r.timestamp, r.temperature) for r in good.collect()}
     assert got == {1: ("a", 1, 2.0), 4: (" s", 7, 15.0), 8: ("b", 5, -0.5), 10: ("d", 1, 2.0)}
-    counts = lines.parse_counts(spark, q)
-    assert counts == {"valid": 4, "quarantined": 7}
-    bad = spark.read.parquet(q).where("valid = false").select("line_id", "value")
+    bad = spark.read.parquet(q)
+    assert (bad.columns, bad.count()) == (["line_id", "value"], 7)
     assert {r.line_id for r in bad.collect()} | set(got) == {r[0] for r in ODD_LINES}
     assert {r.line_id: r.value for r in bad.collect()}[6] is None
 
 
+def test_no_lines_give_no_readings(spark, tmp_path):
+    d = write_tables(str(tmp_path / "none"), sensor_lines=[])
+    assert lines.parse_readings_quarantine(spark, d).count() == 0
+
+
 def test_strict_parse_fails_and_succeeds(spark, tmp_path):
     d = write_tables(str(tmp_path / "bad"), sensor_lines=ODD_LINES)
     with pytest.raises(PySparkException):

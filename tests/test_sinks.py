@@ -6,13 +6,14 @@ from __future__ import annotations
 import glob
 import json
 import os
+import sqlite3
 import uuid
 
 import pytest
 from pyspark.sql import types as T
 
-from rivulet.plans import connectors
-from rivulet.sinks import files, jdbc
+from rivulet.plans import connectors, streams
+from rivulet.sinks import files, jdbc, kvhash
 from rivulet.sinks.console import labelled
 from tests.fixtures import write_tables
 
@@ -30,6 +31,13 @@ class FileClient:
     def hset(self, name, mapping):
         self._log({"hset": name, "mapping": mapping})
 
+    def hmget(self, name, fields):
+        found = {}
+        for r in records(os.path.dirname(self.path)):
+            if r.get("hset") == name:
+                found.update(r["mapping"])
+        return [found.get(f) for f in fields]
+
     def bulk(self, actions):
         for a in actions:
             self._log({"bulk": a})
@@ -54,8 +62,11 @@ def test_hash_sink_is_idempotent(spark, small, tmp_path):
     for _ in range(2):  # a replay writes the same final values
         connectors.latest_temperature_hash(spark, small, connect=lambda: FileClient(folder))
     state = {}
+    early = spark.createDataFrame([("sensor_1", "35.8", 1)], "field string, value string, order long")
+    kvhash.write_hash(early, lambda: FileClient(folder))  # replaying a part of the input
     for r in records(folder):
-        state.update(r["mapping"])
+        if r["hset"] == "sensor_temp":
+            state.update(r["mapping"])
     assert state == {"sensor_1": "37.1", "sensor_6": "15.4", "sensor_7": "6.7", "sensor_10": "38.1"}
 
 
@@ -109,6 +120,21 @@ def test_jdbc_upsert_updates_then_inserts_latest(spark, small, tmp_path):
     assert sum(1 for s, _ in stmts if s == "UPDATE") == 4
 
 
+def test_stream_upsert_skips_older_readings_that_come_late(spark, tmp_path):
+    database = str(tmp_path / "db.sqlite")
+    with sqlite3.connect(database) as con:
+        con.execute("CREATE TABLE sensor_temp (id TEXT PRIMARY KEY, temp REAL NOT NULL)")
+    spark.createDataFrame([("b", 5.0)], "id string, temp double").write.parquet(str(tmp_path / "sensor_temp.parquet"))
+    readings, work = str(tmp_path / "sensor_readings.parquet"), str(tmp_path / "work")
+    for rows in ([(9, "a", 1, 9.0)], [(1, "a", 2, 1.0), (2, "b", 2, 7.0)]):
+        batch = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
+        batch.coalesce(1).write.mode("append").parquet(readings)
+        found = streams.upsert_latest_temperature_stream(spark, str(tmp_path), work, connect=lambda: sqlite3.connect(database))
+    assert sorted(map(tuple, found.collect())) == [("a", 9.0), ("b", 7.0)]
+    with sqlite3.connect(database) as con:
+        assert sorted(con.execute("SELECT id, temp FROM sensor_temp")) == [("a", 9.0), ("b", 7.0)]
+
+
 def test_upsert_statements():
     upd, ins = jdbc.upsert_statements("sensor_temp", "id", ["temp"])
     assert upd == "UPDATE sensor_temp SET temp = ? WHERE id = ?"
