@@ -1,10 +1,10 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots. Multiples of the golden ratio, taken modulo one,
-fall into the sources' cumulative weights; so each source gets its share of any
-stretch of slots, not only of the whole. The words of a source, with its documents
-in shuffled order, are cut into blocks of equal length, and the n-th slot of a
-source takes its n-th block, starting over when all are used.
+The mix is a sequence of slots. Each source has as many as its target needs, at even
+distances; so it gets its share of any stretch of the mix, not only of the whole. The
+words of a source, with its documents in shuffled order, are cut into blocks of equal
+length, and the n-th slot of a source takes its n-th block, starting over when all are
+used. Small sources have shorter blocks, so that they meet their targets too.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from rivulet.llm.storage import hidden, stored
 from rivulet.llm.words import WORD
 from rivulet.operators.scan import RunningAgg, running
 
-#: The golden ratio's fractional part in units of 2**-31.
-GOLDEN = 1327217885
-POINTS = 1 << 31
+#: The length of the mix, in which slots have their places.
+POINTS = 1 << 40
+#: Blocks that a source has at least, if it has as many words.
+LEAST_BLOCKS = 1000
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -54,31 +55,31 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
                           .otherwise(F.least(F.col("limit").cast("double"), F.col("weight") * level)).alias("target"))
 
 
+def source_blocks(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
+    """``targets`` of the sources with words, with block_size and blocks: the words in
+    each block but the last, and how many blocks there are."""
+    everything = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    even = F.ceil(F.sum("target").over(everything) / slots)
+    size = F.greatest(F.lit(1), F.least(even, F.floor(F.col("source_size") / LEAST_BLOCKS))).cast("long")
+    return (targets.where("source_size > 0").withColumn("block_size", size)
+            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_size")).cast("long")))
+
+
 def schedule(targets: DataFrame, slots: int = 1 << 18, max_repeats: int = 3) -> DataFrame:
     """The mix as rows of slot, source, block, ``repeat`` (0 at the first use) and
     ``block_size``, the words in each of the source's blocks but the last.
 
-    ``slots`` sets the resolution: a source's words come within a few blocks of its
-    target, and a block holds about that part of the mix.
+    The mix is in the order of ``slot``, then ``source``. ``slots`` sets the resolution:
+    a block holds at most about that part of the mix, and a source's words come within a
+    block of its target.
     """
-    spark = targets.sparkSession
-    everything = Window.orderBy(F.col("source").asc_nulls_last())
-    before = everything.rowsBetween(Window.unboundedPreceding, -1)
-    block = F.greatest(F.lit(1), F.ceil(F.sum("target").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / slots))
-    plan = (targets.where("source_size > 0").withColumn("block_size", block.cast("long"))
-            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_size")).cast("long"))
-            .withColumn("share", F.col("target") * F.col("blocks") / F.col("source_size"))
-            .withColumn("low", F.coalesce(F.sum("share").over(before), F.lit(0.0))))
-    plan = stored(plan.withColumn("high", F.col("low") + F.col("share")), "mix-plan")
-    total = plan.agg(F.max("high")).first()[0] or 0.0
-    point = (F.col("slot") * GOLDEN % POINTS) * F.lit(total / POINTS)
-    placed = spark.range(round(total)).select(F.col("id").alias("slot")).withColumn("point", point).join(
-        plan.select("source", "block_size", "blocks", "low", "high"), (F.col("low") <= F.col("point")) & (F.col("point") < F.col("high")))
-    ranked = running(placed, ["source"], ["slot"], [RunningAgg("sum", F.lit(1), exclusive="before")])
-    rank = F.coalesce(F.col("before"), F.lit(0))
-    return (ranked.select("slot", "source", (rank % F.col("blocks")).alias("block"),
-                          F.floor(rank / F.col("blocks")).alias("repeat"), "block_size")
-            .where(F.col("repeat") < max_repeats))
+    whole = F.floor(F.col("target") / F.col("source_size"))
+    more = F.round((F.col("target") - whole * F.col("source_size")) / F.col("block_size"))
+    uses = F.least(whole * F.col("blocks") + more, F.col("blocks") * max_repeats).cast("long")
+    plan = source_blocks(targets, slots).withColumn("uses", uses).where("uses > 0")
+    placed = plan.withColumn("n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("uses") - 1)))
+    return placed.select(F.floor((F.col("n") + 0.5) / F.col("uses") * POINTS).alias("slot"), "source", (F.col("n") % F.col("blocks")).alias("block"),
+                         F.floor(F.col("n") / F.col("blocks")).alias("repeat"), "block_size")
 
 
 def shuffled(sizes: DataFrame, seed: int = 0) -> DataFrame:
@@ -90,6 +91,12 @@ def shuffled(sizes: DataFrame, seed: int = 0) -> DataFrame:
     return summed.withColumn("begins", F.coalesce("begins", F.lit(0))).drop("_order")
 
 
+def in_blocks(sizes: DataFrame, targets: DataFrame, slots: int, seed: int) -> DataFrame:
+    """The documents with words as ``shuffled``, with ``length``, the block size of their source."""
+    lengths = source_blocks(targets, slots).select(F.col("source").alias("source_"), F.col("block_size").alias("length"))
+    return shuffled(sizes.where("size > 0"), seed).join(lengths, F.col("source").eqNullSafe(F.col("source_"))).drop("source_")
+
+
 def block_uses(mix: DataFrame) -> DataFrame:
     """How often the mix takes each block: source_, block, block_size, uses."""
     return mix.groupBy(F.col("source").alias("source_"), "block", "block_size").agg(F.count("*").alias("uses"))
@@ -106,10 +113,9 @@ def words_taken(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
     sizes = document_sizes(docs)
     targets = stored(source_targets(sizes, weights, max_repeats), "mix-targets")
     uses = block_uses(schedule(targets, slots, max_repeats))
-    length = targets.agg(F.greatest(F.lit(1), F.ceil(F.sum("target") / slots)).cast("long").alias("l")).select("l").scalar()
     ends = F.col("begins") + F.col("size")
-    spread = (shuffled(sizes.where("size > 0"), seed).withColumn("length", length)
-              .withColumn("at", F.explode(F.sequence(F.floor(F.col("begins") / F.col("length")), F.floor((ends - 1) / F.col("length"))))))
+    at = F.sequence(F.floor(F.col("begins") / F.col("length")), F.floor((ends - 1) / F.col("length")))
+    spread = in_blocks(sizes, targets, slots, seed).withColumn("at", F.explode(at))
     part = F.least(ends, (F.col("at") + 1) * F.col("length")) - F.greatest("begins", F.col("at") * F.col("length"))
     met = spread.withColumn("part", part).join(uses, F.col("source").eqNullSafe(F.col("source_")) & (F.col("at") == F.col("block")), "left")
     some = met.groupBy("source", "begins", "doc_id", "size").agg(F.coalesce(F.sum(F.col("part") * F.col("uses")), F.lit(0)).alias("taken"))
@@ -130,9 +136,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repea
     sizes = document_sizes(docs)
     targets = stored(source_targets(sizes, weights, max_repeats), "mix-targets")
     uses = block_uses(schedule(targets, slots, max_repeats))
-    length = targets.agg(F.greatest(F.lit(1), F.ceil(F.sum("target") / slots)).cast("long").alias("l")).select("l").scalar()
-    middle = F.floor((F.col("begins") + F.floor(F.col("size") / 2)) / length)
-    taken = (shuffled(sizes.where("size > 0"), seed).withColumn("at", middle)
+    middle = F.floor((F.col("begins") + F.floor(F.col("size") / 2)) / F.col("length"))
+    taken = (in_blocks(sizes, targets, slots, seed).withColumn("at", middle)
              .join(uses, F.col("source").eqNullSafe(F.col("source_")) & (F.col("at") == F.col("block")))
              .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(F.max("uses").alias("_uses")))
     key, digest, times, copy = hidden(docs, "mix_id", "mix_digest", "mix_uses", "mix_copy")
