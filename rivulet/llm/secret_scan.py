@@ -94,12 +94,14 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
     """``versions`` without its text, with ``findings`` of the current rule versions.
 
     Findings are sorted by start, then by the order of the rules. Every row stays;
-    copies of a blob get the same findings. Ledger rows without findings, or of
-    other rule versions, are left out before the join.
+    copies of a blob get the same findings. Findings of other rule versions, which the
+    rules of their ledger row tell, are left out before the join.
     """
-    current = F.array(*[F.lit(r.key) for r in rules])
+    current = F.array(*[F.when(F.array_contains("rules", r.key), F.lit(r.name)) for r in rules])
+    placed = lambda f: F.struct(f["start"], (F.array_position("current", f["rule"]) - 1).cast("int").alias("place"), f["end"], f["rule"])
     blob, other, found = hidden(versions, "blob", "found_blob", "found")
-    hits = ledger.where(F.size("findings") > 0).where(F.arrays_overlap("rules", current))
+    hits = ledger.where(F.size("findings") > 0).select("blob", "findings", current.alias("current"))
+    hits = hits.withColumn("findings", F.filter(F.transform("findings", placed), lambda f: f["place"] >= 0)).where(F.size("findings") > 0)
     hits = hits.groupBy(F.col("blob").alias(other)).agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias(found))
     keyed = versions.withColumn(blob, F.sha2(F.coalesce(versions[text], F.lit("")), 256)).drop(text, "findings")
     return (keyed.join(hits, F.col(blob) == F.col(other), "left")
