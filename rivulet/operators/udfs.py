@@ -1,15 +1,13 @@
 """User-defined scalar, table and aggregate functions, in native and Python form.
 
 Each function exists as a native ``Column`` expression (the fast path, used
-by the jobs) and is also registered by name for SQL. The Python forms
-(``pandas_udf``, ``udtf``) show where opaque user code plugs in; they agree
-with the native forms row for row.
+by the jobs) and is also registered by name for SQL. The Python form
+(``udtf``) shows where opaque user code plugs in; it agrees with the native
+form row for row.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.functions import java_split, string_hash_code, utf16_length
 
@@ -123,13 +121,11 @@ def avg_temp(col) -> Column:
 
 
 def register_avg_temp(spark: SparkSession, name: str = "avg_temp") -> str:
-    """Register ``name(DOUBLE) -> DOUBLE`` as a grouped-aggregate pandas UDF for
-    SQL. Nulls are skipped; a group of nulls gives null. Pandas aggregates
-    have no partial merge, so for large groups prefer :func:`avg_temp`."""
-    spark.udf.register(name, F.pandas_udf(_mean_of_values, T.DoubleType()))
+    """Register ``name(x)`` for SQL as another name of Spark's own mean, which adds
+    up sums and counts before the shuffle. Nulls are skipped; a group of nulls
+    gives null. A SQL function can't aggregate, so the session's function registry
+    takes it."""
+    functions = spark._jsparkSession.sessionState().functionRegistry()
+    mean = functions.lookupFunctionBuilder(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier("avg")).get()
+    functions.createOrReplaceTempFunction(name, mean, "scala_udf")
     return name
-
-
-def _mean_of_values(v: pd.Series) -> float:
-    v = v.dropna()
-    return float(v.sum() / len(v)) if len(v) else None

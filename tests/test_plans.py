@@ -30,6 +30,11 @@ def test_word_count_combines_before_the_shuffle(spark, sf001):
     assert "ReadSchema: struct<value:string>" in p
 
 
+def test_mean_in_sql_combines_before_the_shuffle(spark, sf001):
+    p = plan_of(readings.avg_temp_udaf_sql(spark, sf001))
+    assert "partial_avg" in p and "InPandas" not in p and "Python" not in p
+
+
 def test_running_window_is_split_by_order_range(spark, sf001):
     p = plan_of(readings.running_max_by(spark, sf001))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", p)
