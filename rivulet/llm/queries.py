@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import (
     bpe,
+    language_id,
+    lexical_search,
     line_runs,
     mixing,
     near_duplicates,
@@ -104,3 +106,17 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return scoring.score_documents(docs, held_out, tokenizer_file("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(table(spark, sf_dir, "documents"))
+    return lexical_search.search(index, table(spark, sf_dir, "benchmark"), 10)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from training."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.identify(docs, held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
