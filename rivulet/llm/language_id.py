@@ -126,12 +126,15 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     hashes. Rows without text or lang are left out; if none are left, there is no model.
     """
     labelled = small_batches(docs).select(docs["lang"], docs["text"]).where("lang is not null and text is not null")
-    languages = sorted(row["lang"] for row in labelled.select("lang").distinct().collect())
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    distinct = hashed.select("lang", "hash").distinct()
+    languages = sorted(row["lang"] for row in distinct.select("lang").distinct().collect())
     if not languages:
         return None
-    order = Window.partitionBy("lang").orderBy("hash")
-    picked = labelled.withColumn("hash", F.xxhash64("text")).withColumn("n", F.row_number().over(order))
-    picked = picked.where(F.col("n") <= max(1, sample // len(languages)))
+    ranked = distinct.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    last = ranked.where(F.col("n") <= max(1, sample // len(languages))).groupBy("lang").agg(F.max("hash").alias("last"))
+    # Copies of a text count once. Only texts of the sample are moved.
+    picked = hashed.join(F.broadcast(last), "lang").where("hash <= last").groupBy("lang", "hash").agg(F.first("text").alias("text"))
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([_shares(subword_counts([t])).tobytes() for t in utf8(texts)], pa.binary())
