@@ -15,7 +15,7 @@ messages, so it runs the same on a batch table and on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,8 +111,8 @@ def parse_envelope(df: DataFrame, image_schema: T.StructType | None = None) -> D
 
     Adds ``op, before, after`` (JSON text, or structs of ``image_schema``
     when given), ``ts_ms``, ``db``, ``table_name``, ``log_file``,
-    ``log_pos``, ``log_row``, ``snapshot``, ``txn_id`` and ``txn_order``
-    next to the message coordinates. Each value is parsed once.
+    ``log_pos``, ``log_row``, ``log_ms`` (the time of the change),
+    ``snapshot``, ``txn_id`` and ``txn_order`` next to the message coordinates. Each value is parsed once.
     """
     keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in df.columns]
     e = df.select(*keep, envelope(F.col("value"), image_schema).alias("_e"))
@@ -127,6 +127,7 @@ def parse_envelope(df: DataFrame, image_schema: T.StructType | None = None) -> D
         F.col("_e.source.file").alias("log_file"),
         F.col("_e.source.pos").alias("log_pos"),
         F.col("_e.source.row").alias("log_row"),
+        F.col("_e.source.ts_ms").alias("log_ms"),
         F.col("_e.source.snapshot").alias("snapshot"),
         F.col("_e.transaction.id").alias("txn_id"),
         F.col("_e.transaction.total_order").alias("txn_order"),
@@ -431,6 +432,40 @@ def current_table_schemas(history: DataFrame) -> DataFrame:
     )
 
 
+def table_definitions(history: DataFrame) -> DataFrame:
+    """Every definition that a table has had, with the range of log positions in which
+    it was in force: from ``since`` to before ``until``, which is null for the last one.
+
+    Of several definitions at one position only the last one gets a range. ``columns`` is
+    null where the table was dropped.
+    """
+    record = history.select("line_no", F.from_json("record", HISTORY_RECORD).alias("r"))
+    changes = record.select("line_no", F.struct("r.position.file", "r.position.pos").alias("since"), F.explode("r.tableChanges").alias("change"))
+    table = F.regexp_replace("change.id", '["`]', "")
+    following = Window.partitionBy("table_id").orderBy("since", "line_no")
+    ranged = changes.withColumn("table_id", table).withColumn("until", F.lead("since").over(following))
+    columns = F.when(F.upper("change.type") != "DROP", F.col("change.table.columns"))
+    return ranged.where("until is null or since < until").select("table_id", "since", "until", columns.alias("columns"))
+
+
+def columns_at_change(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per change and column of its table as it was defined at that point of the log: the
+    column's ``before_value`` and ``after_value`` as text, exactly as the message has them.
+
+    Fields that the definition lacks are left out, and so are changes of tables that had
+    no definition then. The definitions are few, so Spark can send them to all tasks.
+    """
+    defined = table_definitions(history)
+    at = F.struct(F.col("log_file").alias("file"), F.col("log_pos").alias("pos"))
+    in_force = (F.concat_ws(".", "db", "table_name") == F.col("table_id")) & (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
+    found = events.join(defined, in_force).select(
+        *MESSAGE_ID, F.from_json("before", "map<string,string>").alias("b"), F.from_json("after", "map<string,string>").alias("a"),
+        F.explode("columns").alias("column"))
+    name = F.col("column.name")
+    return found.select(*MESSAGE_ID, name.alias("column_name"), F.col("column.typeName").alias("type_name"),
+                        F.try_element_at("b", name).alias("before_value"), F.try_element_at("a", name).alias("after_value"))
+
+
 # Spark type of each captured column type, as the change events encode it:
 # date-time types arrive as epoch numbers.
 TYPE_MAP = {

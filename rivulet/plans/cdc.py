@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import cdc
+from rivulet.operators.highest import highest_over_time
 from rivulet.operators.merge import as_target, current_rows, merge_into
 from rivulet.session import configure, new_work_dir
 from rivulet.sinks import tables
@@ -288,3 +289,31 @@ def cdc_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current columns and primary key of each captured table."""
     configure(spark)
     return cdc.current_table_schemas(read_table(spark, data_dir, HISTORY))
+
+
+def cdc_schema_at_change(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
+    """Every change decoded with the columns and types that its table had at that point
+    of the log, one row per change and column."""
+    return cdc.columns_at_change(all_events_of(_messages(spark, data_dir), server), read_table(spark, data_dir, HISTORY))
+
+
+PLACED_DEVICE = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+])
+
+
+def site_highest_threshold(spark: SparkSession, data_dir: str, server: str = SERVER,
+                           slices: int | None = None) -> DataFrame:
+    """The highest device threshold of each site as it changes along the log: the old
+    result is withdrawn, then the new one added. When the highest goes, the next one
+    comes back."""
+    ev = _table_events(spark, data_dir, "factory.device", server, image_schema=PLACED_DEVICE)
+    versions = cdc.version_history(ev, PLACED_DEVICE, "device_id", slices=slices)
+    position = lambda end: F.when(F.col(f"valid_{end}_pos").isNotNull(), F.struct(
+        F.col(f"valid_{end}_file").alias("file"), F.col(f"valid_{end}_pos").alias("pos"), F.col(f"valid_{end}_row").alias("row")))
+    spans = versions.select("site", F.col("threshold").alias("value"), position("from").alias("since"), position("to").alias("until"))
+    found = highest_over_time(spans, ["site"], cdc.log_index("since.file", "since.pos"), cdc.log_index("until.file", "until.pos"), slices)
+    return found.select(F.col("at.file").alias("log_file"), F.col("at.pos").alias("log_pos"), F.col("at.row").alias("log_row"),
+                        "site", "is_add", F.col("value").alias("max_threshold"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import cdc
+from rivulet.operators.periods import activity_periods
 from rivulet.operators.scan import RunningAgg, running
 from rivulet.plans.cdc import SERVER, WORK_ORDER, cdc_apply_devices, topic_of
 from rivulet.plans.lines import valid_lines
@@ -165,3 +166,16 @@ def temperature_jump_alerts(spark: SparkSession, data_dir: str, work_dir: str |
     ``degrees``. The last reading of each sensor is kept across micro-batches and restarts."""
     return run_readings_job(spark, data_dir, "temperature-jumps", steps.temperature_jump_step(degrees), "last",
                             "seq bigint, id string, previous_temp double, temperature double", work_dir, max_files_per_trigger)
+
+
+def sensor_activity_periods(spark: SparkSession, data_dir: str, longest_gap: int = 60) -> DataFrame:
+    """Periods in which a sensor reported at least every ``longest_gap`` seconds.
+
+    Readings of one sensor and second are added up first. So a busy sensor gives the table
+    function one row a second at most, however often it reports.
+    """
+    readings = read_table(configure(spark), data_dir, "sensor_readings")
+    seconds = readings.groupBy(_sensor(F.col("id")).alias("id"), "timestamp").agg(
+        F.count("*").alias("readings"), F.count("temperature").alias("measured"), F.sum("temperature").alias("total"))
+    found = activity_periods(seconds.asTable(), F.lit("id"), F.lit("timestamp"), F.lit(longest_gap))
+    return found.select("id", "started", "ended", "readings", F.when(F.col("measured") > 0, F.col("total") / F.col("measured")).alias("avg_temp"))
