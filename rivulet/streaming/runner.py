@@ -47,6 +47,17 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     return q
 
 
+def run_to_end(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Append a stream to Parquet files in as many micro-batches as its source makes of
+    the present input, then stop. For sources that limit a micro-batch themselves."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @dataclass
 class CarriedState:
     """Where a stateful stream keeps its outputs and per-batch state."""
@@ -127,7 +138,7 @@ def flush(spark: SparkSession, store: CarriedState, step: Step, empty_batch: Dat
         df.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -138,7 +149,7 @@ def read_output(spark: SparkSession, store: CarriedState, name: str, schema) ->
     batch DataFrame with ``schema`` (a DDL string or StructType)."""
     parts = []
     for path in (store.output_dir(name), store.output_dir(name + "_flush")):
-        if _exists(spark, path):
+        if path_exists(spark, path):
             df = spark.read.schema(schema).parquet(path)
             parts.append(df.select(*[c for c in df.columns if c != "batch_id"]))
     if not parts:

@@ -247,6 +247,36 @@ def cdc_apply_step(image_schema, key: str, topic: str, server: str = "plant"):
     return step
 
 
+HELD_MESSAGES = "topic string, partition int, offset bigint, txn_id string, txn_order bigint, value string"
+
+
+def whole_transactions_step(server: str = "plant"):
+    """Hold the change messages of a transaction until its END marker and as many
+    messages as that announces have arrived, then release them together. Messages
+    outside of transactions pass at once. State: the messages held, and the announced
+    counts of unfinished transactions."""
+    from rivulet.operators import cdc
+
+    def step(batch, _batch_id, prev):
+        data = cdc.data_messages(batch, server).withColumn("_txn", cdc.envelope(F.col("value"))["transaction"])
+        data = data.select(*cdc.MESSAGE_ID, F.col("_txn.id").alias("txn_id"), F.col("_txn.total_order").alias("txn_order"), "value")
+        marker = batch.where(F.col("topic") == cdc.marker_topic(server)).select(F.from_json("value", cdc.MARKER).alias("m"))
+        ends = marker.where("m.status = 'END' and m.id is not null").select(F.col("m.id").alias("txn_id"), F.col("m.event_count").alias("announced"))
+        inside = data.where("txn_id is not null")
+        if prev.get("held") is not None:
+            inside = inside.unionByName(prev["held"])
+            ends = ends.unionByName(prev["ends"])
+        inside = inside.persist()
+        ends = ends.groupBy("txn_id").agg(F.max("announced").alias("announced"))
+        arrived = inside.groupBy("txn_id").agg(F.count("*").alias("arrived"))
+        whole = ends.join(arrived, "txn_id").where("arrived = announced").select("txn_id").persist()
+        released = data.where("txn_id is null").unionByName(inside.join(whole, "txn_id", "left_semi").select(*data.columns))
+        held = inside.join(whole, "txn_id", "left_anti").select(*data.columns)
+        return {"rows": released}, {"held": held, "ends": ends.join(whole, "txn_id", "left_anti")}, [inside, whole]
+
+    return step
+
+
 def fan_out_step(sensor: str = "sensor_1"):
     """Three outputs from one read of each micro-batch: the raw readings, one
     sensor's rows, and per-sensor count and mean (carried as totals)."""
@@ -280,4 +310,5 @@ __all__ = [
     "totals_to_count_avg",
     "tumble_count_avg_step",
     "upsert_latest_step",
+    "whole_transactions_step",
 ]
