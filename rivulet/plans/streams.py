@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.lines import parse_readings
 from rivulet.operators.merge import as_target, current_rows
 from rivulet.plans.cdc import WORK_ORDER, topic_of
 from rivulet.session import configure, new_work_dir
 from rivulet.sinks.console import print_stream
+from rivulet.sinks.published import PublishedSink, read_published
 from rivulet.sources import parse_csv_records, read_kafka, read_table, stream_table
 from rivulet.streaming import steps
 from rivulet.streaming.runner import CarriedState, flush, read_output, run_stateful, run_to_files
@@ -357,3 +359,31 @@ def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str |
     if q.exception():
         raise q.exception()
     return spark.read.schema("id string, temperature double").parquet(f"{root}/out")
+
+
+ARCHIVED = "id string, timestamp bigint, temperature double, hour_start timestamp"
+
+
+def clean_readings_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Turn raw lines into an archive of distinct readings, partitioned by UTC hour.
+
+    Sensor names are unified, and a reading that comes again is dropped, however much
+    later; the ids, times and temperatures seen are kept in Spark's state store. Readers
+    of the archive see whole micro-batches (see :mod:`rivulet.sinks.published`). Invalid
+    lines go to the folder ``quarantine`` of ``work_dir`` with their line_id.
+    """
+    root = work_dir or new_work_dir(spark, "readings-archive")
+    configure(spark).dataSource.register(PublishedSink)
+    parsed = parse_readings(stream_table(spark, data_dir, "sensor_lines", max_files_per_trigger), strict=False)
+    run_to_files(parsed.where("not valid").select("line_id", "value"), f"{root}/quarantine", f"{root}/quarantine-checkpoint")
+    reading = parsed.where("valid").select(
+        F.lower(F.trim("id")).alias("id"), "timestamp", (F.col("temperature") + 0.0).alias("temperature"),  # no negative zero
+        F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600).alias("hour_start"))
+    distinct = reading.dropDuplicates(["id", "timestamp", "temperature"])
+    # An hour's readings come from few tasks, so files don't get too small.
+    dealt = distinct.repartition("hour_start", F.pmod(F.hash("id"), F.lit(4)))
+    writer = dealt.writeStream.format("published").option("partitionBy", "hour_start").option("checkpointLocation", f"{root}/checkpoint")
+    query = writer.trigger(availableNow=True).start(f"{root}/archive")
+    query.awaitTermination()
+    return read_published(spark, f"{root}/archive", ARCHIVED)
