@@ -64,6 +64,10 @@ JOBS = {
     "cdc_transactions": cdc.cdc_transactions,
     "cdc_schema_history": cdc.cdc_schema_history,
     "cdc_device_history": cdc.cdc_device_history,
+    "cdc_schema_at_change": cdc.cdc_schema_at_change,
+    "site_highest_threshold": cdc.site_highest_threshold,
+    "cdc_whole_transactions_stream": cdc_streams.cdc_whole_transactions_stream,
+    "change_log_source_stream": cdc_streams.change_log_source_stream,
     "cdc_flat_json_stream": cdc_streams.cdc_flat_json_stream,
     "cdc_raw_strings_stream": cdc_streams.cdc_raw_strings_stream,
     "cdc_typed_changelog_stream": cdc_streams.cdc_typed_changelog_stream,
@@ -88,6 +92,8 @@ JOBS = {
     "kafka_text_echo": streams.kafka_text_echo,
     "kafka_csv_filter_relay": streams.kafka_csv_filter_relay,
     "kafka_csv_to_jdbc_append": streams.kafka_csv_to_jdbc_append,
+    "clean_readings_archive_stream": streams.clean_readings_archive_stream,
+    "sensor_activity_periods": monitoring.sensor_activity_periods,
     "sensor_outages": monitoring.sensor_outages,
     "site_hourly_report": monitoring.site_hourly_report,
     "temperature_jump_alerts": monitoring.temperature_jump_alerts,

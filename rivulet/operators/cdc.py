@@ -448,22 +448,33 @@ def table_definitions(history: DataFrame) -> DataFrame:
     return ranged.where("until is null or since < until").select("table_id", "since", "until", columns.alias("columns"))
 
 
-def columns_at_change(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Per change and column of its table as it was defined at that point of the log: the
-    column's ``before_value`` and ``after_value`` as text, exactly as the message has them.
+#: A string of a JSON text, or a number outside of strings.
+JSON_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+\-]*+)'
+
+
+def images_as_text(value: Column) -> Column:
+    """The before and after images of a message as maps from column to text. Numbers are
+    put in quotes first, since reading them as numbers would write 1.50 as 1.5."""
+    images = "before map<string,string>, after map<string,string>"
+    read = F.from_json(F.regexp_replace(value, JSON_TOKEN, '"$1$2"'), f"{images}, payload struct<{images}>")
+    plain = F.struct(read["before"].alias("before"), read["after"].alias("after"))
+    return F.when(read["payload"].isNotNull(), read["payload"]).otherwise(plain)
+
+
+def columns_at_change(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """Per change message and column of its table as it was defined at that point of the
+    log: the column's ``before_value`` and ``after_value`` as text, as the message has them.
 
     Fields that the definition lacks are left out, and so are changes of tables that had
     no definition then. The definitions are few, so Spark can send them to all tasks.
     """
-    defined = table_definitions(history)
-    at = F.struct(F.col("log_file").alias("file"), F.col("log_pos").alias("pos"))
-    in_force = (F.concat_ws(".", "db", "table_name") == F.col("table_id")) & (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
-    found = events.join(defined, in_force).select(
-        *MESSAGE_ID, F.from_json("before", "map<string,string>").alias("b"), F.from_json("after", "map<string,string>").alias("a"),
-        F.explode("columns").alias("column"))
+    read = messages.select(*MESSAGE_ID, envelope(F.col("value"))["source"].alias("source"), images_as_text(F.col("value")).alias("image"))
+    at = F.struct("source.file", "source.pos")
+    in_force = (F.concat_ws(".", "source.db", "source.table") == F.col("table_id")) & (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
+    found = read.join(table_definitions(history), in_force).select(*MESSAGE_ID, "image", F.explode("columns").alias("column"))
     name = F.col("column.name")
     return found.select(*MESSAGE_ID, name.alias("column_name"), F.col("column.typeName").alias("type_name"),
-                        F.try_element_at("b", name).alias("before_value"), F.try_element_at("a", name).alias("after_value"))
+                        F.try_element_at("image.before", name).alias("before_value"), F.try_element_at("image.after", name).alias("after_value"))
 
 
 # Spark type of each captured column type, as the change events encode it:

@@ -57,7 +57,7 @@ def highest_over_time(spans: DataFrame, keys: list[str], start: Column, end: Col
     shares = F.array(*[F.lit((i + 1) / slices) for i in range(slices)])
     bounds = known.agg(F.percentile_approx("_start", shares, F.lit(20 * slices)).alias("b")).select("b").scalar()
     slice_of = lambda at: F.size(F.filter("_bounds", lambda b: b < at))
-    known = known.withColumn("_bounds", bounds).withColumns({"_first": slice_of(F.col("_start")), "_last": F.coalesce(F.when(F.col("_end").isNotNull(), slice_of(F.col("_end"))), F.lit(slices))})
+    known = known.withColumn("_bounds", bounds).withColumns({"_first": slice_of(F.col("_start")), "_last": F.coalesce(F.when(F.col("_end").isNotNull(), slice_of(F.col("_end"))), F.lit(slices + 1))})
 
     first = known.select(*keys, F.col("_first").alias("_slice"), "since", F.when(F.col("_last") == F.col("_first"), F.col("until")).alias("until"), "value")
     last = known.where("_last > _first and until is not null").select(

@@ -294,7 +294,8 @@ def cdc_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_schema_at_change(spark: SparkSession, data_dir: str, server: str = SERVER) -> DataFrame:
     """Every change decoded with the columns and types that its table had at that point
     of the log, one row per change and column."""
-    return cdc.columns_at_change(all_events_of(_messages(spark, data_dir), server), read_table(spark, data_dir, HISTORY))
+    messages = cdc.distinct_messages(cdc.data_messages(_messages(spark, data_dir), server))
+    return cdc.columns_at_change(messages, read_table(spark, data_dir, HISTORY))
 
 
 PLACED_DEVICE = T.StructType([

@@ -93,9 +93,9 @@ def readings_to_text_topic(spark: SparkSession, data_dir: str, brokers: str | No
 
 def upsert_latest_temperature(spark: SparkSession, data_dir: str, connect=None,
                               table: str = "sensor_temp", target_dir: str | None = None,
-                              dialect: str = "standard") -> DataFrame:
+                              dialect: str = "standard", bulk: bool = False) -> DataFrame:
     """Upsert each sensor's latest non-null temperature into ``sensor_temp``
-    by id. The table's current rows come from the ``sensor_temp`` table;
+    by id; with ``bulk`` through a staging table, for large changes. The table's current rows come from the ``sensor_temp`` table;
     the merged table is returned (and, with ``connect``, the changed rows are
     upserted into the database table, which is idempotent)."""
     r = _readings(spark, data_dir)
@@ -105,7 +105,8 @@ def upsert_latest_temperature(spark: SparkSession, data_dir: str, connect=None,
     target = as_target(read_table(spark, data_dir, "sensor_temp").select("id", "temp"), "bigint")
     merged = merge_into(target, changes.select(*target.columns), ["id"])
     if connect is not None:
-        jdbc.upsert(changes.select("id", "temp"), connect, table, "id", ["temp"], dialect=dialect)
+        write = jdbc.bulk_upsert if bulk else jdbc.upsert
+        write(changes.select("id", "temp"), connect, table, "id", ["temp"], dialect=dialect)
     if target_dir:
         merged.write.parquet(target_dir)
         merged = spark.read.parquet(target_dir)

@@ -333,11 +333,14 @@ def kafka_csv_filter_relay(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                              sensor: str = "sensor_1", jdbc: dict | None = None,
-                             brokers: str | None = None, topic: str = "sensor") -> DataFrame:
+                             brokers: str | None = None, topic: str = "sensor", connect=None,
+                             table: str = "sensor_temp", dialect: str = "standard") -> DataFrame:
     """Sensor CSV messages, one sensor kept with SQL, appended as
     ``(id, temperature)`` to a table whose columns are NOT NULL. With
-    ``jdbc`` (url, table, properties) rows are also appended there."""
-    from rivulet.sinks.jdbc import append_not_null
+    ``jdbc`` (url, table, properties) rows are also appended there, again if
+    a micro-batch is repeated; with ``connect`` (a client factory) they are
+    appended to ``table`` once."""
+    from rivulet.sinks.jdbc import append_not_null, append_once
 
     root = work_dir or new_work_dir(spark, "kafka-jdbc")
     parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=topic))
@@ -351,6 +354,8 @@ def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str |
         if jdbc:
             batch.write.jdbc(jdbc["url"], jdbc["table"], mode="append",
                              properties=jdbc.get("properties", {}))
+        if connect is not None:
+            append_once(batch, connect, table, ["id", "temperature"], root, batch_id, dialect=dialect)
         batch.unpersist()
 
     q = checked.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint") \

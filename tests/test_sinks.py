@@ -172,3 +172,57 @@ def test_csv_files_in_and_out(spark, tmp_path):
     got = connectors.csv_files_filter_to_csv(spark, str(src), out_dir=str(tmp_path / "out"))
     assert sorted((r.id, r.temp) for r in got.collect() if r.temp is not None) == [("sensor_1", 35.8)]
     assert got.where("temp IS NULL").count() == 1
+
+
+def database(path: str, *tables: str):
+    with sqlite3.connect(path) as con:
+        for table in tables:
+            con.execute(f"CREATE TABLE {table}")
+    return lambda: sqlite3.connect(path, timeout=60)
+
+
+def test_bulk_upsert_merges_in_one_statement_and_repeats_nothing(spark, tmp_path):
+    path = str(tmp_path / "db.sqlite")
+    connect = database(path, "t (id TEXT PRIMARY KEY, temp REAL)")
+    rows = [(f"s{i % 50}", float(i), i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id string, temp double, seq long").repartition(4)
+    with sqlite3.connect(path) as con:
+        con.execute("INSERT INTO t VALUES ('s1', -1), ('old', 3)")
+    for _ in range(2):
+        jdbc.bulk_upsert(df, connect, "t", "id", ["temp"], order="seq", dialect="sqlite")
+        with sqlite3.connect(path) as con:
+            assert dict(con.execute("SELECT id, temp FROM t")) == {"old": 3.0, **{f"s{i}": 950.0 + i for i in range(50)}}
+            assert [n for (n,) in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")] == ["t"]
+
+
+def test_merge_statements_by_dialect():
+    assert jdbc.merge_statement("t", "s", "id", ["a", "b"]).startswith("MERGE INTO t t USING (SELECT DISTINCT id, a, b FROM s)")
+    assert jdbc.merge_statement("t", "s", "id", ["a"], "mysql").endswith("ON DUPLICATE KEY UPDATE a = VALUES(a)")
+
+
+def test_repeated_micro_batches_append_nothing(spark, tmp_path):
+    path = str(tmp_path / "db.sqlite")
+    connect = database(path, "t (id TEXT NOT NULL, temperature REAL NOT NULL)")
+    df = spark.createDataFrame([("a", float(i % 9)) for i in range(100)], "id string, temperature double")
+    for batch_id, part in ((0, df), (0, df.repartition(3)), (1, df.limit(0)), (2, df), (2, df)):
+        jdbc.append_once(part, connect, "t", ["id", "temperature"], "job", batch_id, parts=4)
+    with sqlite3.connect(path) as con:
+        assert con.execute("SELECT COUNT(*) FROM t").fetchone() == (200,)
+
+
+def test_archive_shows_whole_micro_batches_once(spark, tmp_path):
+    lines = [(i, "in", f" Sensor_{i % 3} ,{3600 * (i % 4)},{i % 5}.0") for i in range(60)] + [(60, "in", "# junk"), (61, "in", None)]
+    work = str(tmp_path / "work")
+    for part in range(3):
+        df = spark.createDataFrame(lines[part * 20:] if part == 2 else lines[part * 20:part * 20 + 25], "line_id long, source string, value string")
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "sensor_lines.parquet"))
+        found = streams.clean_readings_archive_stream(spark, str(tmp_path), work)
+    want = {(f"sensor_{i % 3}", 3600 * (i % 4), float(i % 5), i % 4) for i in range(60)}
+    got = [(r.id, r.timestamp, r.temperature, r.hour_start.hour) for r in found.collect()]
+    assert set(got) == want and len(got) == len(want)
+    assert {r.line_id for r in spark.read.parquet(f"{work}/quarantine").collect()} == {60, 61}
+    # As after a failure between publishing and Spark's own note of it: the last micro-batch runs again.
+    newest = max((tmp_path / "work" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    newest.unlink()
+    (newest.parent / f".{newest.name}.crc").unlink(missing_ok=True)
+    assert streams.clean_readings_archive_stream(spark, str(tmp_path), work).count() == len(want)
