@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +28,40 @@ from rivulet.llm.words import utf8
 #: these; an apostrophe or the signs of special tokens may belong to what is before.
 STEM = re.compile(rb"([A-Za-z\x80-\xFF]*[A-Za-z])([!#$%&()*+,./:;=?@][^|]*)?")
 
+#: Letters that are one word for every tokenizer: a to z and those of western Europe.
+PLAIN = re.compile(rb"(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+")
+
 #: Bytes that the rolling hash looks at, and how rare it makes a cut among spaces.
 WINDOW, ONE_IN = 8, 256
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 class Recent:
-    """A lookup table of bounded size that forgets what wasn't used lately."""
+    """A lookup table that forgets what wasn't used lately.
+
+    It holds about ``size`` bytes of keys and values twice over, besides what it takes to
+    keep them.
+    """
 
-    def __init__(self, make: Callable[[list[bytes]], list[bytes]], entries: int):
-        self.make, self.entries = make, entries
+    def __init__(self, make: Callable[[list[bytes]], list[bytes]], size: int):
+        self.make, self.size, self.held = make, size, 0
         self.new: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
     def look_up(self, keys: list[bytes]) -> list[bytes]:
         """The values of the keys; absent ones are made together."""
         found = [*map(self.new.get, keys)]
-        if None in found:
-            if len(self.new) > self.entries:
-                self.old, self.new = self.new, {}
-            absent = {k for k, v in zip(keys, found, strict=True) if v is None}
-            kept = {k: self.old[k] for k in absent if k in self.old}
-            made = [k for k in absent if k not in kept]
-            kept.update(zip(made, self.make(made), strict=True))
-            self.new.update(kept)
-            found = [kept[k] if v is None else v for k, v in zip(keys, found, strict=True)]
-        return found
+        if None not in found:
+            return found
+        if self.held > self.size:
+            self.old, self.new, self.held = self.new, {}, 0
+        absent = [*set(keys).difference(self.new)]
+        known = {k: v for k, v in zip(absent, map(self.old.get, absent), strict=True) if v is not None}
+        made = [k for k in absent if k not in known] if known else absent
+        known.update(zip(made, self.make(made), strict=True))
+        self.held += sum(map(len, known)) + sum(map(len, known.values()))
+        self.new.update(known)
+        return [*map(self.new.get, keys)]
 
 
 def cuts(text: bytes) -> list[int]:
@@ -70,7 +80,7 @@ def cuts(text: bytes) -> list[int]:
 class ChunkEncoder:
     """Encodes texts with a tokenizer file; ids are little-endian unsigned 32-bit."""
 
-    def __init__(self, file: str, words: int = 300_000, chunks: int = 5_000):
+    def __init__(self, file: str, words: int = 10_000_000, chunks: int = 5_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
@@ -80,7 +90,11 @@ class ChunkEncoder:
         self.word_wise = self.same_apart(" \n", ["It's", "2x", "(é)", "\u0301a", "..."])
         self.stem_wise = self.word_wise and self.same_apart("", ["Ab", ".", "é", "%%%", "x", "!!"])
         self.lowers = len(set(self.encode_apart([b"ABCXYZ", b"abcxyz"]))) == 1
-        self.stems = Recent(self.encode_apart, words)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.plain = self.plain_tokenizer()
+        self.stems = Recent(self.encode_stems, words)
         self.words = Recent(self.encode_words, words)
         self.chunks = Recent(self.encode_chunks, chunks)
 
@@ -92,46 +106,87 @@ class ChunkEncoder:
         whole = self.encode_apart([between.join(parts).encode()])[0]
         return whole == b"".join(self.encode_apart([p.encode() for p in parts]))
 
+    def plain_tokenizer(self) -> "Tokenizer | None":
+        """The same merges without the steps that plain words pass unchanged, if they do
+        and if tokens tell where words end."""
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+        out = Tokenizer(self.tokenizer.model)
+        out.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        tried = "a straße élan xylophone übermäßig ñandú q"
+        same = [t.encode(tried, add_special_tokens=False).ids for t in (out, self.tokenizer)]
+        return out if self.stem_wise and same[0] == same[1] and self.ends[same[0]].sum() == len(tried.split()) else None
+
+    def encode_stems(self, stems: list[bytes]) -> list[bytes]:
+        """Plain words are encoded as one text and told apart by the tokens that end a word."""
+        plain = [s for s in stems if PLAIN.fullmatch(s)] if self.plain else []
+        found = {}
+        for at in range(0, len(plain), 1000):
+            part = plain[at:at + 1000]
+            ids = np.array(self.plain.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                found.update(zip(part, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+        rest = [s for s in stems if s not in found]
+        found.update(zip(rest, self.encode_apart(rest), strict=True))
+        return [found[s] for s in stems]
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Many new words are known ones with other capitals or punctuation."""
         if not self.stem_wise:
             return self.encode_apart(words)
-        split = []
-        for word in words:
-            if found := STEM.fullmatch(word):
-                stem = found[1].lower() if self.lowers else found[1]
-                split.append((stem, found[2]) if found[2] else (stem,))
-            else:
-                split.append((word,))
-        found = iter(self.stems.look_up([part for parts in split for part in parts]))
-        return [b"".join([next(found) for _ in parts]) for parts in split]
+        parts, tails = [], []
+        for found, word in zip(map(STEM.fullmatch, words), words, strict=True):
+            stem, tail = found.groups() if found else (word, None)
+            parts.append(stem.lower() if found and self.lowers else stem)
+            tails.append(tail or b"")
+        ids = self.stems.look_up(parts + [*set(tails)])
+        ends = dict(zip([*set(tails)], ids[len(parts):], strict=True))
+        return [*map(bytes.__add__, ids, map(ends.get, tails))]
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         if not self.word_wise:
             return self.encode_apart(chunks)
-        return [b"".join(self.words.look_up(c.split())) for c in chunks]
-
-    def joint_agrees(self, left: bytes, right: bytes) -> bool:
-        """Whether the words at the joint give the same tokens together and apart."""
-        tail = left[max(left.rfind(b" "), left.rfind(b"\n"), 0):]
-        head = right[:1] + right[1:].split(None, 1)[0]
-        together, one, other = self.encode_apart([tail + head, tail, head])
-        return together == one + other
-
-    def encode(self, text: bytes) -> bytes:
-        starts = cuts(text)
-        chunks = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
-        merged = chunks[:1]
-        for chunk in chunks[1:]:
-            if self.joint_agrees(merged[-1], chunk):
-                merged.append(chunk)
-            else:
-                merged[-1] += chunk
-        return b"".join(self.chunks.look_up(merged))
-
-
-_ENCODERS: dict[str, ChunkEncoder] = {}
-_TOKENS: dict[str, tuple] = {}
+        words = [c.split() for c in chunks]
+        ids = iter(self.words.look_up([*chain.from_iterable(words)]))
+        return [b"".join(islice(ids, len(w))) for w in words]
+
+    def joints_agree(self, joints: list[tuple[bytes, bytes]]) -> list[bool]:
+        """Whether the words at each joint give the same tokens together and apart."""
+        ends = [(left[max(left.rfind(b" "), left.rfind(b"\n"), 0):], right[:1] + right[1:].split(None, 1)[0]) for left, right in joints]
+        parts = self.encode_apart([part for tail, head in ends for part in (tail + head, tail, head)])
+        return [parts[i] == parts[i + 1] + parts[i + 2] for i in range(0, len(parts), 3)]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """All texts of a batch, so that what is new in them is encoded together."""
+        parts = []
+        for text in texts:
+            starts = cuts(text)
+            parts.append([text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)])
+        while True:
+            joints = [(i, at) for i, chunks in enumerate(parts) for at in range(1, len(chunks))]
+            pairs = [(parts[i][at - 1], parts[i][at]) for i, at in joints]
+            wrong = [joint for joint, agrees in zip(joints, self.joints_agree(pairs), strict=True) if not agrees]
+            for i, at in reversed(wrong):
+                parts[i][at - 1:at + 1] = [parts[i][at - 1] + parts[i][at]]
+            if not wrong:
+                break
+        ids = iter(self.chunks.look_up([*chain.from_iterable(parts)]))
+        return [b"".join(islice(ids, len(chunks))) for chunks in parts]
+
+
+@cache
+def _encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One per worker process; decoding uses its tokenizer, too."""
+    return ChunkEncoder(tokenizer_file)
+
+
+@cache
+def _tokens(tokenizer_file: str) -> list[str]:
+    tokenizer = _encoder(tokenizer_file).tokenizer
+    return [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values(), default=-1) + 1)]
 
 
 def encoded(text: Column, tokenizer_file: str) -> Column:
@@ -142,9 +197,7 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     be at the same path on every machine.
     """
     def encode(texts: pa.Array) -> pa.Array:
-        if tokenizer_file not in _ENCODERS:
-            _ENCODERS[tokenizer_file] = ChunkEncoder(tokenizer_file)
-        return pa.array(map(_ENCODERS[tokenizer_file].encode, utf8(texts)), pa.binary())
+        return pa.array(_encoder(tokenizer_file).encode(utf8(texts)), pa.binary())
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(encode, "binary")(text)
@@ -153,15 +206,10 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
 def decoded(ids: Column, tokenizer_file: str) -> Column:
     """The text of ids from ``encoded``, special tokens included; null has no ids."""
     def decode(rows: pa.Array) -> pa.Array:
-        if tokenizer_file not in _TOKENS:
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_file(tokenizer_file)
-            size = max(tokenizer.get_vocab().values(), default=-1) + 1
-            _TOKENS[tokenizer_file] = tokenizer, [tokenizer.id_to_token(i) for i in range(size)]
-        tokenizer, tokens = _TOKENS[tokenizer_file]
+        tokenizer = _encoder(tokenizer_file).tokenizer
         lists = (np.frombuffer(r or b"", "<u4").tolist() for r in rows.to_pylist())
         if tokenizer.decoder is None:  # then the library joins the tokens by spaces
+            tokens = _tokens(tokenizer_file)
             return pa.array([" ".join([tokens[i] for i in ids]) for ids in lists], pa.string())
         return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in lists], pa.string())
 
