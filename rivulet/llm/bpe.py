@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain, islice
 
@@ -39,10 +39,12 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 class Recent:
     """A lookup table that forgets what wasn't used lately.
 
-    It holds about ``size`` bytes of keys and values twice over, besides what it takes to
-    keep them.
+    It takes about ``size`` bytes twice over.
     """
 
+    #: What an entry takes besides the bytes of its key and value.
+    ENTRY = 150
+
     def __init__(self, make: Callable[[list[bytes]], list[bytes]], size: int):
         self.make, self.size, self.held = make, size, 0
         self.new: dict[bytes, bytes] = {}
@@ -59,7 +61,7 @@ class Recent:
         known = {k: v for k, v in zip(absent, map(self.old.get, absent), strict=True) if v is not None}
         made = [k for k in absent if k not in known] if known else absent
         known.update(zip(made, self.make(made), strict=True))
-        self.held += sum(map(len, known)) + sum(map(len, known.values()))
+        self.held += sum(map(len, known)) + sum(map(len, known.values())) + self.ENTRY * len(known)
         self.new.update(known)
         return [*map(self.new.get, keys)]
 
@@ -80,7 +82,7 @@ def cuts(text: bytes) -> list[int]:
 class ChunkEncoder:
     """Encodes texts with a tokenizer file; ids are little-endian unsigned 32-bit."""
 
-    def __init__(self, file: str, words: int = 10_000_000, chunks: int = 5_000_000):
+    def __init__(self, file: str, words: int = 30_000_000, chunks: int = 10_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
@@ -159,8 +161,19 @@ class ChunkEncoder:
         parts = self.encode_apart([part for tail, head in ends for part in (tail + head, tail, head)])
         return [parts[i] == parts[i + 1] + parts[i + 2] for i in range(0, len(parts), 3)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """All texts of a batch, so that what is new in them is encoded together."""
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text. Texts of about a megabyte are worked on together."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size > 1_000_000:
+                yield from self.encode_together(part)
+                part, size = [], 0
+        yield from self.encode_together(part)
+
+    def encode_together(self, texts: list[bytes]) -> list[bytes]:
+        """What is new in any of the texts is encoded at once."""
         parts = []
         for text in texts:
             starts = cuts(text)
