@@ -274,14 +274,14 @@ def text_file_echo(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def _topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
                   brokers: str | None = None, topic: str = "sensor",
-                  starting_offsets: str = "latest") -> DataFrame:
+                  starting_offsets: str = "latest", group: str | None = None) -> DataFrame:
     """Messages of the sensor topic as ``line_id, value``: from Kafka when
-    ``brokers`` is given (``line_id`` is the offset; first start at
+    ``brokers`` is given, as consumer group ``group`` (``line_id`` is the offset; first start at
     ``starting_offsets``, later starts resume from the checkpoint), else the
     ``sensor_lines`` rows whose source is the topic."""
     configure(spark)
     if brokers:
-        k = read_kafka(spark, brokers, topic, starting_offsets)
+        k = read_kafka(spark, brokers, topic, starting_offsets, group=group)
         return k.select(F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
     return stream_table(spark, data_dir, "sensor_lines", max_files) \
         .where(F.col("source") == F.lit("topic:sensor")).select("line_id", "value")
@@ -289,11 +289,12 @@ def _topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
 
 def kafka_text_echo(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                     print_lines: bool = False, brokers: str | None = None,
-                    topic: str = "sensor") -> DataFrame:
+                    topic: str = "sensor", group: str | None = None,
+                    starting_offsets: str = "latest") -> DataFrame:
     """Message values of the sensor topic as text, unchanged and not
     deduplicated; optionally printed by the executors."""
     root = work_dir or new_work_dir(spark, "kafka-echo")
-    s = _topic_stream(spark, data_dir, brokers=brokers, topic=topic)
+    s = _topic_stream(spark, data_dir, brokers=brokers, topic=topic, starting_offsets=starting_offsets, group=group)
     if print_lines:
         q = s.writeStream.foreachBatch(print_stream(s)) \
             .option("checkpointLocation", f"{root}/print-checkpoint").trigger(availableNow=True).start()
@@ -304,14 +305,15 @@ def kafka_text_echo(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def kafka_csv_filter_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            sensor: str = "sensor_1", brokers: str | None = None,
-                           in_topic: str = "sensor", out_topic: str = "sinktest") -> DataFrame:
+                           in_topic: str = "sensor", out_topic: str = "sinktest",
+                           group: str | None = None) -> DataFrame:
     """Sensor CSV messages, one sensor kept with SQL, republished as CSV
     ``id,temperature`` values (to ``out_topic`` when ``brokers`` is given;
     at-least-once). A malformed message fails the job."""
     from rivulet.sinks.kafka import write_kafka
 
     root = work_dir or new_work_dir(spark, "kafka-relay")
-    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=in_topic))
+    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=in_topic, group=group))
     parsed.createOrReplaceTempView("sensor_topic")
     kept = spark.sql("SELECT line_id, id, temperature FROM sensor_topic WHERE id = :sensor", args={"sensor": sensor})
     out = kept.select("line_id", F.to_csv(F.struct("id", "temperature")).alias("value"))
@@ -334,7 +336,8 @@ def kafka_csv_filter_relay(spark: SparkSession, data_dir: str, work_dir: str | N
 def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                              sensor: str = "sensor_1", jdbc: dict | None = None,
                              brokers: str | None = None, topic: str = "sensor", connect=None,
-                             table: str = "sensor_temp", dialect: str = "standard") -> DataFrame:
+                             table: str = "sensor_temp", dialect: str = "standard",
+                             group: str | None = None) -> DataFrame:
     """Sensor CSV messages, one sensor kept with SQL, appended as
     ``(id, temperature)`` to a table whose columns are NOT NULL. With
     ``jdbc`` (url, table, properties) rows are also appended there, again if
@@ -343,7 +346,7 @@ def kafka_csv_to_jdbc_append(spark: SparkSession, data_dir: str, work_dir: str |
     from rivulet.sinks.jdbc import append_not_null, append_once
 
     root = work_dir or new_work_dir(spark, "kafka-jdbc")
-    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=topic))
+    parsed = parse_csv_records(_topic_stream(spark, data_dir, brokers=brokers, topic=topic, group=group))
     parsed.createOrReplaceTempView("sensor_topic_jdbc")
     kept = spark.sql("SELECT id, temperature FROM sensor_topic_jdbc WHERE id = :sensor", args={"sensor": sensor})
     checked = append_not_null(kept, ["id", "temperature"])

@@ -4,6 +4,8 @@ running aggregate gathers a whole key (or the whole input) in one task."""
 
 from __future__ import annotations
 
+import pytest
+
 import contextlib
 import io
 import re
@@ -54,3 +56,21 @@ def test_global_watermark_scan_has_no_single_partition_pass_over_rows(spark, sf0
 def test_change_filters_reach_the_scan(spark, sf001):
     p = plan_of(cdc.cdc_typed_changelog(spark, sf001))
     assert "EqualTo(topic,plant.factory.tag)" in p
+
+
+def test_topic_jobs_pass_their_connection_settings_on(spark, scratch, monkeypatch):
+    from rivulet.plans import streams
+
+    asked = []
+
+    def read_kafka(session, brokers, topic, starting_offsets="latest", **more):
+        asked.append((brokers, topic, starting_offsets, more))
+        raise ConnectionError("no broker in this test")
+
+    monkeypatch.setattr(streams, "read_kafka", read_kafka)
+    settings = {"brokers": "host:9092", "group": "readers"}
+    for job, more in ((streams.kafka_text_echo, {"topic": "lines", "starting_offsets": "earliest"}),
+                      (streams.kafka_csv_filter_relay, {"in_topic": "lines"}), (streams.kafka_csv_to_jdbc_append, {"topic": "lines"})):
+        with pytest.raises(ConnectionError):
+            job(spark, scratch, f"{scratch}/w", **settings, **more)
+    assert asked == [("host:9092", "lines", start, {"group": "readers"}) for start in ("earliest", "latest", "latest")]
