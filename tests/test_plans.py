@@ -4,12 +4,12 @@ running aggregate gathers a whole key (or the whole input) in one task."""
 
 from __future__ import annotations
 
-import pytest
-
 import contextlib
 import io
 import re
 
+import pytest
+
 from rivulet.plans import cdc, readings, text
 
 
