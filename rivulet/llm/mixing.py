@@ -1,14 +1,16 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots. Each source has as many as its target needs, at even
-distances; so it gets its share of any stretch of the mix, not only of the whole. The
-words of a source, with its documents in shuffled order, are cut into blocks of equal
+The mix is a sequence of slots. A step near the golden ratio of their number visits every
+point of the line once, and the line is divided among the sources by the slots that their
+targets need. So a source gets its share of any stretch of the mix, not only of the whole.
+The words of a source, with its documents in shuffled order, are cut into blocks of equal
 length, and the n-th slot of a source takes its n-th block, starting over when all are
 used. Small sources have shorter blocks, so that they meet their targets too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,8 +20,6 @@ from rivulet.llm.storage import hidden, stored
 from rivulet.llm.words import WORD
 from rivulet.operators.scan import RunningAgg, running
 
-#: The length of the mix, in which slots have their places.
-POINTS = 1 << 40
 #: Blocks that a source has at least, if it has as many words.
 LEAST_BLOCKS = 1000
 
@@ -65,21 +65,39 @@ def source_blocks(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
             .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_size")).cast("long")))
 
 
+def golden_step(points: int) -> int:
+    """The least number from ``points`` over the golden ratio on that has no factor in
+    common with it, so that multiples of it meet every point once."""
+    step = max(1, round(points * (math.sqrt(5) - 1) / 2))
+    while math.gcd(step, points) > 1:
+        step += 1
+    return step
+
+
 def schedule(targets: DataFrame, slots: int = 1 << 18, max_repeats: int = 3) -> DataFrame:
     """The mix as rows of slot, source, block, ``repeat`` (0 at the first use) and
     ``block_size``, the words in each of the source's blocks but the last.
 
-    The mix is in the order of ``slot``, then ``source``. ``slots`` sets the resolution:
-    a block holds at most about that part of the mix, and a source's words come within a
-    block of its target.
+    ``slot`` counts from 0. Slot k lies at k times ``golden_step`` on a line as long as
+    the mix, where each source has a stretch of as many points as it gets slots.
+    ``slots`` sets the resolution: a block holds at most about that part of the mix, and
+    a source's words come within a block of its target. It also bounds the slots that are
+    ranked together for one source.
     """
     whole = F.floor(F.col("target") / F.col("source_size"))
     more = F.round((F.col("target") - whole * F.col("source_size")) / F.col("block_size"))
     uses = F.least(whole * F.col("blocks") + more, F.col("blocks") * max_repeats).cast("long")
     plan = source_blocks(targets, slots).withColumn("uses", uses).where("uses > 0")
-    placed = plan.withColumn("n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("uses") - 1)))
-    return placed.select(F.floor((F.col("n") + 0.5) / F.col("uses") * POINTS).alias("slot"), "source", (F.col("n") % F.col("blocks")).alias("block"),
-                         F.floor(F.col("n") / F.col("blocks")).alias("repeat"), "block_size")
+    length = plan.agg(F.sum("uses")).first()[0] or 1
+    # Which slot comes to a point: its place times the inverse of the step.
+    back = pow(golden_step(length), -1, length)
+    before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.sum("uses").over(before), F.lit(0))
+    points = plan.withColumn("begins", begins).withColumn("point", F.explode(F.sequence("begins", F.col("begins") + F.col("uses") - 1)))
+    slots_of = points.withColumn("slot", F.col("point") * F.lit(back).cast("long") % length)
+    nth = F.row_number().over(Window.partitionBy("source").orderBy("slot")).cast("long") - 1
+    return slots_of.withColumn("n", nth).select("slot", "source", (F.col("n") % F.col("blocks")).alias("block"),
+                                                F.floor(F.col("n") / F.col("blocks")).alias("repeat"), "block_size")
 
 
 def shuffled(sizes: DataFrame, seed: int = 0) -> DataFrame:
