@@ -75,6 +75,22 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([held[w] for w in words], pa.int64())], names=["word", "learned", "held"])
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words of the highest counts ``n``, ``most`` of them or somewhat fewer.
+
+    Words are counted by the size of n, so that less than 1100 rows tell where to stop.
+    Words with about equal counts are in or out together.
+    """
+    size = F.floor(F.log2("n") * 16)
+    least, total = None, 0
+    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    return words.where(size >= least if least is not None else F.lit(False))
+
+
 def score_documents(docs: DataFrame, held_out: Column, model_file: str, common: int = 100_000) -> DataFrame:
     """Log10 probabilities of every document, with what was learned from the others.
 
@@ -84,7 +100,7 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
     Every row stays; a null text is empty, a null ``held_out`` false. Without training
     documents, only the vocabulary speaks.
 
-    The ``common`` most frequent words go to every worker, which settles most of a
+    The most frequent words, ``common`` at most, go to every worker, which settles most of a
     text. The other words are counted per document and joined.
     """
     spark = docs.sparkSession
@@ -107,7 +123,7 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, common:
     scored = dealt.select("word", "learned", (F.col("learned") + F.col("held")).alias("n"), F.arrow_udf(score, "double")("word").alias("score"))
     seen = F.log10(F.col("learned") * ((1 - new) / max(n, 1)) + new * F.pow(F.lit(10.0), F.col("score")))
     scored = stored(scored.withColumn("score", F.when(F.col("learned") > 0, seen).otherwise(F.col("score") + math.log10(new))), "word-scores")
-    rows = scored.orderBy(F.desc("n"), "word").limit(common).select("word", "learned", "score").toPandas()
+    rows = most_frequent(scored, common).select("word", "learned", "score").toPandas()
     known = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(rows["word"])})
     # The last row is for words that are not common.
     values = np.zeros((len(rows) + 1, 3))
