@@ -7,7 +7,7 @@ a later scan reads only blobs, and applies only rules, that it lacks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,13 +43,17 @@ RULES = (
     SecretRule("hub_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
+#: Matches whose findings are gathered at once.
+SLICE = 200
+
 FINDING = "array<struct<start: int, place: int, end: int, rule: string>>"
 
 
 def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
     """Spans of the rule's matches, leftmost first and without overlap.
 
-    The pieces between the matches tell where each one stands, in characters.
+    The pieces between the matches tell where each one stands, in characters. Findings
+    are gathered in slices, since adding to an array copies it.
     """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
@@ -62,8 +66,19 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(piece["value"]) >= rule.least, F.concat(seen["found"], found.cast(FINDING)))
                         .otherwise(seen["found"]).alias("found"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(FINDING).alias("found"))
-    spans = F.aggregate(pieces, empty, step, lambda seen: seen["found"])
+    none = F.array().cast(FINDING)
+
+    def add_slice(pieces: Column) -> Callable[[Column, Column], Column]:
+        def add(seen: Column, first: Column) -> Column:
+            begin = F.struct(seen["at"].alias("at"), none.alias("found"))
+            part = F.aggregate(F.slice(pieces, first, SLICE), begin, step)
+            return F.transform(F.array(part), lambda p: F.struct(p["at"].alias("at"), F.concat(seen["found"], F.array(p["found"])).alias("found")))[0]
+        return add
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{FINDING}>").alias("found"))
+    # Within transform, the pieces are found once and have a name.
+    spans = F.transform(F.array(pieces), lambda p: F.aggregate(
+        F.sequence(F.lit(1), F.size(p), F.lit(SLICE)), empty, add_slice(p), lambda seen: F.flatten(seen["found"])))[0]
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(FINDING))
 
 
