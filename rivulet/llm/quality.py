@@ -7,6 +7,7 @@ of a policy, or asking what a rule costs, never reads the texts again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -109,18 +110,15 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RUL
     """
     kept = small_batches(docs).drop("measures", "failures")
     measured = kept.withColumn("measures", _measures(docs[text]))
-    fields = measured.select("*", *[F.col(f"measures.{m}").alias(f"_measure_{m}") for m in MEASURES])
+    names = re.compile(rf"\b({'|'.join(MEASURES)})\b")
 
     def condition(rule: Rule) -> Column:
-        sql = rule.fails
-        for m in MEASURES:
-            sql = sql.replace(m, f"_measure_{m}")
-        return F.coalesce(F.expr(sql), F.lit(False))
+        return F.coalesce(F.expr(names.sub(r"measures.\1", rule.fails)), F.lit(False))
 
     bits = F.lit(0).cast("long")
     for i, rule in enumerate(rules):
         bits = bits.bitwiseOR(F.when(condition(rule), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-    return fields.withColumn("failures", bits).drop(*[f"_measure_{m}" for m in MEASURES])
+    return measured.withColumn("failures", bits)
 
 
 def mask(names: Sequence[str], rules: Sequence[Rule] = RULES) -> int:
