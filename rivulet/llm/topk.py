@@ -30,6 +30,17 @@ def integer_vector(vector: Column, scale: int = 64) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
+def as_rows(*blocks: pd.Series) -> list[np.ndarray]:
+    """A matrix of each block's vectors; all get the length of the longest, filled up with zeros."""
+    width, out = max(len(v) for block in blocks for v in block), []
+    for block in blocks:
+        rows = np.zeros((len(block), width), np.int64)
+        for row, vector in zip(rows, block, strict=True):
+            row[:len(vector)] = vector
+        out.append(rows)
+    return out
+
+
 def impact_segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Segments by descending impact: the components in it, zero elsewhere, and the
     length of what each vector has in later segments."""
@@ -76,8 +87,8 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: i
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_rows: int = 1024, block_rows: int = 16384) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query.
 
-    Both inputs have id (long) and vector (array of long); all vectors have the same
-    number of components, and those that are null are left out. A query doesn't find
+    Both inputs have id (long) and vector (array of long); null vectors are left out,
+    and components that a shorter vector lacks count as zero. A query doesn't find
     rows of its own id. Ties go to the smaller id. Repeated vectors are found as
     often as they occur; repeated queries are answered once. Returns query_id, rank
     from 1, vec_id and score; nothing for an empty input, and all vectors if there
@@ -98,7 +109,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_rows: int =
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []})
-        a, b = np.stack(asked["vector"].to_numpy()), np.stack(there["vector"].to_numpy())
+        a, b = as_rows(asked["vector"], there["vector"])
         ids, others = asked["id"].to_numpy(), there["id"].to_numpy()
         rows, found, scores = search_block(a, b, ids[:, None] == others[None, :], k)
         order = np.lexsort((others[found], -scores, rows))
