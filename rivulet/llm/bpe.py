@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import small_batches
+from rivulet.llm.storage import hidden, small_batches
 from rivulet.llm.words import utf8
 
 #: Letters and the punctuation after them. No tokenizer that treats words apart joins
@@ -93,6 +93,7 @@ class ChunkEncoder:
         self.stem_wise = self.word_wise and self.same_apart("", ["Ab", ".", "é", "%%%", "x", "!!"])
         self.lowers = len(set(self.encode_apart([b"ABCXYZ", b"abcxyz"]))) == 1
         vocabulary = self.tokenizer.get_vocab()
+        self.spelt = dict(zip(vocabulary.values(), vocabulary, strict=True))
         self.ends = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.plain = self.plain_tokenizer()
@@ -189,45 +190,46 @@ class ChunkEncoder:
         ids = iter(self.chunks.look_up([*chain.from_iterable(parts)]))
         return [b"".join(islice(ids, len(chunks))) for chunks in parts]
 
+    def decode(self, rows: list[bytes]) -> Iterator[str]:
+        """The text of each row of ids."""
+        for row in rows:
+            ids = np.frombuffer(row, "<u4").tolist()
+            # Without a decoder, the library joins the tokens by spaces.
+            yield self.tokenizer.decode(ids, skip_special_tokens=False) if self.tokenizer.decoder else " ".join([self.spelt[i] for i in ids])
+
+    def forget(self) -> None:
+        """Empty the tables. Worker processes live on for other tasks, which need the memory."""
+        for table in (self.stems, self.words, self.chunks):
+            table.new, table.old, table.held = {}, {}, 0
+        pa.default_memory_pool().release_unused()
+
 
 @cache
 def _encoder(tokenizer_file: str) -> ChunkEncoder:
-    """One per worker process; decoding uses its tokenizer, too."""
+    """One per worker process, since reading the file takes a while."""
     return ChunkEncoder(tokenizer_file)
 
 
-@cache
-def _tokens(tokenizer_file: str) -> list[str]:
-    tokenizer = _encoder(tokenizer_file).tokenizer
-    return [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values(), default=-1) + 1)]
-
 
-def encoded(text: Column, tokenizer_file: str) -> Column:
-    """The token ids of each whole text as little-endian unsigned 32-bit integers.
+def tokens(text: Column, tokenizer_file: str) -> Column:
+    """A struct of ``ids``, the token ids of each whole text as little-endian unsigned 32-bit
+    integers, and ``decoded``, the text that they stand for, special tokens included.
 
-    They are those of the tokenizers library without added special tokens,
+    The ids are those of the tokenizers library without added special tokens,
     truncation and padding. A null text counts as empty and has no ids. The file must
     be at the same path on every machine.
     """
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(tokenizer_file).encode(utf8(texts)), pa.binary())
-
-    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "binary")(text)
-
-
-def decoded(ids: Column, tokenizer_file: str) -> Column:
-    """The text of ids from ``encoded``, special tokens included; null has no ids."""
-    def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = _encoder(tokenizer_file).tokenizer
-        lists = (np.frombuffer(r or b"", "<u4").tolist() for r in rows.to_pylist())
-        if tokenizer.decoder is None:  # then the library joins the tokens by spaces
-            tokens = _tokens(tokenizer_file)
-            return pa.array([" ".join([tokens[i] for i in ids]) for ids in lists], pa.string())
-        return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in lists], pa.string())
+    def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(tokenizer_file)
+        try:
+            for texts in batches:
+                ids = list(encoder.encode(utf8(texts)))
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())], names=["ids", "decoded"])
+        finally:
+            encoder.forget()
 
-    decode.__annotations__ = {"rows": pa.Array, "return": pa.Array}
-    return F.arrow_udf(decode, "string")(ids)
+    make.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(make, "struct<ids: binary, decoded: string>")(text)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -235,5 +237,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
 
     Columns of these names are replaced. Every row stays, repeated rows too.
     """
-    kept = small_batches(docs).withColumn("ids", encoded(docs[text], tokenizer_file))
-    return kept.withColumn("n_tokens", F.floor(F.length("ids") / 4)).withColumn("decoded", decoded(F.col("ids"), tokenizer_file))
+    (made,) = hidden(docs, "tokens")
+    kept = small_batches(docs).withColumn(made, tokens(docs[text], tokenizer_file))
+    return kept.withColumns({"ids": F.col(f"{made}.ids"), "n_tokens": F.floor(F.length(f"{made}.ids") / 4), "decoded": F.col(f"{made}.decoded")}).drop(made)
