@@ -43,6 +43,27 @@ def changes_of_highest(spans: list[tuple]) -> Iterator[tuple]:
         result = new
 
 
+def _stretches(first: Column, end: Column, slices: int) -> Column:
+    """Stretches (``at``, ``length``) that make up the slices from ``first`` to before ``end``.
+
+    Lengths are powers of two, and a stretch starts at a multiple of its length. So there
+    are few different stretches, however many spans there are.
+    """
+    found = []
+    for level in range((slices + 1).bit_length()):
+        length = 1 << level
+        left, right = F.shiftright(first + (length - 1), level), F.shiftright(end, level)
+        for at, odd in ((left, left), (right - 1, right)):
+            found.append(F.when((left < right) & (odd % 2 == 1), F.struct((at * length).alias("at"), F.lit(length).alias("length"))))
+    return F.filter(F.array(*found), lambda s: s.isNotNull())
+
+
+def _bounds_below(at: Column, slices: int) -> Column:
+    """How many of the sorted ``_bounds`` are below ``at``, by halving."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(slices.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.try_element_at("_bounds", n + step) < at, n + step).otherwise(n))
+
+
 def highest_over_time(spans: DataFrame, keys: list[str], start: Column, end: Column, slices: int | None = None) -> DataFrame:
     """``keys``, ``at``, ``is_add`` and ``value``: a retract stream of the highest values.
 
@@ -56,14 +77,16 @@ def highest_over_time(spans: DataFrame, keys: list[str], start: Column, end: Col
     known = spans.where("value is not null").withColumns({"_start": start, "_end": F.when(F.col("until").isNotNull(), end)})
     shares = F.array(*[F.lit((i + 1) / slices) for i in range(slices)])
     bounds = known.agg(F.percentile_approx("_start", shares, F.lit(20 * slices)).alias("b")).select("b").scalar()
-    slice_of = lambda at: F.size(F.filter("_bounds", lambda b: b < at))
+    slice_of = lambda at: _bounds_below(at, slices)
     known = known.withColumn("_bounds", bounds).withColumns({"_first": slice_of(F.col("_start")), "_last": F.coalesce(F.when(F.col("_end").isNotNull(), slice_of(F.col("_end"))), F.lit(slices + 1))})
 
     first = known.select(*keys, F.col("_first").alias("_slice"), "since", F.when(F.col("_last") == F.col("_first"), F.col("until")).alias("until"), "value")
     last = known.where("_last > _first and until is not null").select(
         *keys, F.col("_last").alias("_slice"), F.lit(None).cast(spans.schema["since"].dataType).alias("since"), "until", "value")
     across = known.where("_last > _first + 1").groupBy(*keys, "_first", "_last").agg(F.max("value").alias("value")).select(
-        *keys, F.explode(F.sequence(F.col("_first") + 1, F.col("_last") - 1)).alias("_slice"),
+        *keys, F.inline(_stretches(F.col("_first") + 1, F.col("_last"), slices)), "value")
+    across = across.groupBy(*keys, "at", "length").agg(F.max("value").alias("value")).select(
+        *keys, F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("_slice"),
         *[F.lit(None).cast(spans.schema["since"].dataType).alias(c) for c in ("since", "until")], "value")
     cut = first.unionByName(last).unionByName(across).groupBy(*keys, "_slice", "since", "until").agg(F.max("value").alias("value"))
 

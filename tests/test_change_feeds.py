@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import cdc, takeover
-from rivulet.operators.highest import changes_of_highest, highest_over_time
+from rivulet.operators.highest import _stretches, changes_of_highest, highest_over_time
 from rivulet.operators.periods import activity_periods, register_activity_periods
 from rivulet.plans import cdc_streams
 from rivulet.schemas import CHANGE_LOG
@@ -188,6 +188,17 @@ def test_highest_value_falls_back(spark, slices):
     assert sorted(map(str, ((r.site, r.at.p, r.is_add, r.value) for r in got.collect()))) == sorted(map(str, want))
 
 
+def test_spans_share_few_stretches_of_slices(spark):
+    slices = 40
+    spans = spark.createDataFrame([(a, b) for a in range(1, slices + 1) for b in range(a + 1, slices + 2)], "a int, b int")
+    found = spans.select("a", "b", F.inline(_stretches(F.col("a"), F.col("b"), slices))).collect()
+    covered = {}
+    for r in found:
+        covered.setdefault((r.a, r.b), []).extend(range(r.at, r.at + r.length))
+    assert all(sorted(places) == list(range(a, b)) for (a, b), places in covered.items()) and len(covered) == slices * (slices + 1) // 2
+    assert len({(r.at, r.length) for r in found}) <= 2 * (slices + 1)
+
+
 def test_withdrawals_come_first():
     assert [*changes_of_highest([((1,), (3,), 5.0), ((2,), None, 4.0), (None, (2,), 4.0)])] == [
         ((1,), False, 4.0), ((1,), True, 5.0), ((3,), False, 5.0), ((3,), True, 4.0)]
