@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from rivulet.operators.highest import _stretches, changes_of_highest, highest_ov
 from rivulet.operators.periods import activity_periods, register_activity_periods
 from rivulet.plans import cdc_streams
 from rivulet.schemas import CHANGE_LOG
-from rivulet.sources.changelog import ChangeLogSource, ChangeLogStream, last_position, write_log
+from rivulet.sources.changelog import ChangeLogSource, ChangeLogStream, Segment, _messages, _row_groups, last_position, write_log
 from tests.helpers import rows_of
 from tests.streams_util import split_table
 
@@ -128,6 +130,17 @@ def test_every_topic_partition_moves_on_under_a_small_limit(spark, scratch):
     assert stream.latestOffset() == start and start["x/y z:0"] == 4
 
 
+def test_log_source_reads_only_the_row_groups_it_needs(tmp_path):
+    folder = tmp_path / "topic=t" / "partition=0"
+    folder.mkdir(parents=True)
+    file = str(folder / "part.parquet")
+    times = pa.array([0] * 100, pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"offset": range(100), "timestamp": times, "key": ["k"] * 100, "value": ["v"] * 100}), file, row_group_size=10)
+    asked = Segment(file, "t", 0, 25, 40)
+    assert _row_groups(pq.read_metadata(file), asked) == [2, 3]
+    assert [o for batch in _messages(str(tmp_path), asked) for o in batch["offset"].to_pylist()] == list(range(25, 40))
+
+
 def test_log_source_job_resumes(spark, sf0001, scratch):
     rows = cdc_streams.change_log_source_stream(spark, sf0001, f"{scratch}/w", max_messages=300)
     want = spark.read.parquet(f"{sf0001}/change_log.parquet").distinct()
