@@ -171,11 +171,14 @@ def temperature_jump_alerts(spark: SparkSession, data_dir: str, work_dir: str |
 def sensor_activity_periods(spark: SparkSession, data_dir: str, longest_gap: int = 60) -> DataFrame:
     """Periods in which a sensor reported at least every ``longest_gap`` seconds.
 
-    Readings of one sensor and second are added up first. So a busy sensor gives the table
-    function one row a second at most, however often it reports.
+    Readings of one sensor in the same ``longest_gap`` seconds surely belong together and are
+    added up first. So a sensor gives the table function one row for each such stretch at
+    most, however often it reports.
     """
     readings = read_table(configure(spark), data_dir, "sensor_readings")
-    seconds = readings.groupBy(_sensor(F.col("id")).alias("id"), "timestamp").agg(
-        F.count("*").alias("readings"), F.count("temperature").alias("measured"), F.sum("temperature").alias("total"))
-    found = activity_periods(seconds.asTable(), F.lit("id"), F.lit("timestamp"), F.lit(longest_gap))
+    stretch = F.floor(F.col("timestamp") / F.lit(max(1, longest_gap)))
+    stretches = readings.groupBy(_sensor(F.col("id")).alias("id"), stretch.alias("stretch")).agg(
+        F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("last"),
+        F.count("*").alias("readings"), F.count("temperature").alias("measured"), F.sum("temperature").alias("total")).drop("stretch")
+    found = activity_periods(stretches.asTable(), F.lit("id"), F.lit("timestamp"), F.lit(longest_gap), F.lit("last"))
     return found.select("id", "started", "ended", "readings", F.when(F.col("measured") > 0, F.col("total") / F.col("measured")).alias("avg_temp"))

@@ -232,6 +232,12 @@ def test_activity_periods_from_sql_and_from_python(spark):
         activity_periods(table.asTable(), F.lit("x"), F.lit("at"), F.lit(60)).collect()
 
 
+def test_a_row_can_stand_for_several_readings(spark):
+    table = spark.createDataFrame([("a", 0, 50, 3), ("a", 110, 110, 1), ("a", 171, 175, 2)], "who string, at long, til long, n int")
+    found = activity_periods(table.asTable(), F.lit("who"), F.lit("at"), F.lit(60), F.lit("til"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 0, 110, 4), ("a", 171, 175, 2)]
+
+
 # ---- definitions in force -------------------------------------------------------
 
 def test_changes_are_read_with_the_definition_of_their_time(spark):
