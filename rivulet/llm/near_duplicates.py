@@ -254,6 +254,16 @@ def _likely(texts: DataFrame, asked: DataFrame) -> DataFrame:
     return held.where("getbit(bits, cast(place % 64 as int)) = 1").select(*texts.columns)
 
 
+def _shared_buckets(classes: DataFrame, errors: int) -> DataFrame:
+    """Each ``node`` with the ``key`` and ``count`` of the buckets that it shares with others."""
+    keys = classes.select("node", F.explode(_keyed(errors)("signature")).alias("key"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("count"), F.bit_xor("node").alias("members")).where("count > 1")
+    # Near copies share many buckets; of those with the same members, one is enough.
+    buckets = buckets.groupBy("count", "members").agg(F.min("key").alias("key")).select("key", "count")
+    # Spark takes the exploded keys for as few rows as there are nodes, and would broadcast them.
+    return keys.join(buckets.hint("merge"), "key")
+
+
 def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id of linked documents.
 
@@ -267,11 +277,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> D
     # Equal sets are one node from here on.
     classes = stored(described.where("node is not null").select("node", "row", "n_shingles", "signature").dropDuplicates(["node"]), "classes")
 
-    keys = classes.select("node", F.explode(_keyed(allowed_errors(similarity))("signature")).alias("key"))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("count"), F.bit_xor("node").alias("members")).where("count > 1")
-    # Near copies share many buckets; of those with the same members, one is enough.
-    buckets = buckets.groupBy("count", "members").agg(F.min("key").alias("key")).select("key", "count")
-    members = stored(keys.join(buckets, "key"), "buckets").join(classes.select("node", "signature"), "node")
+    members = stored(_shared_buckets(classes, allowed_errors(similarity)), "buckets").join(classes.select("node", "signature"), "node")
     close = _links(members, F.ceil(F.col("count") / BLOCK), _joined_by_signature, allowed_errors(similarity, SYMBOLS))
 
     families = components(close).withColumnRenamed("component", "key").join(classes.select("node", "row", "n_shingles"), "node")
