@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.components import components
-from rivulet.llm.storage import hidden, small_batches, stored
+from rivulet.llm.storage import hidden, small_batches, stored, with_likely
 from rivulet.llm.words import utf8
 
 #: Symbols of 16 bits in a signature, and how many of them are indexed.
@@ -34,8 +34,6 @@ SYMBOLS, INDEXED = 96, 48
 BLOCK = 2048
 #: The same for members of a family, and how many shingles count as one more member.
 TEXTS, LONG = 128, 4000
-#: Bits that tell which texts are needed.
-PLACES = 1 << 24
 #: A pair at the threshold is missed about this rarely.
 MISSED = 1e-6
 
@@ -240,20 +238,6 @@ def _links(members: DataFrame, blocks: Column, joined: Callable, *settings: int)
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
-def _likely(texts: DataFrame, asked: DataFrame) -> DataFrame:
-    """The texts of the ``asked`` rows, and a few others.
-
-    Each asked row sets one of ``PLACES`` bits. The bits are at most a table of a
-    64th as many rows, so it can go to all tasks however many rows are asked for, and
-    only the texts that it lets through are moved.
-    """
-    place = F.pmod(F.xxhash64("row"), F.lit(PLACES))
-    bits = asked.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
-    held = texts.withColumn("place", place).join(F.broadcast(bits), F.shiftright("place", 6) == F.col("word"))
-    return held.where("getbit(bits, cast(place % 64 as int)) = 1").select(*texts.columns)
-
-
 def _shared_buckets(classes: DataFrame, errors: int) -> DataFrame:
     """Each ``node`` with the ``key`` and ``count`` of the buckets that it shares with others."""
     keys = classes.select("node", F.explode(_keyed(errors)("signature")).alias("key"))
@@ -284,7 +268,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, length: int = 5) -> D
     families = stored(families, "families")
     sizes = families.groupBy("key").agg(F.greatest(F.count("*"), F.sum("n_shingles") / LONG).alias("size"))
     asked = stored(families.join(sizes, "key").select("key", "node", "row", "size"), "asked")
-    texts = asked.join(_likely(described.select("row", "text"), asked), "row")
+    texts = asked.join(with_likely(described.select("row", "text"), asked, "row").where("likely").drop("likely"), "row")
     # Blocks grow with the root of the family, and so does the number of copies of a text.
     blocks = F.ceil(F.col("size") / F.greatest(F.lit(TEXTS), 4 * F.sqrt("size")))
     links = _links(texts, blocks, _joined_by_shingles, similarity, length)

@@ -1,9 +1,10 @@
 """The main text of web pages, by markup and by differences to a neighbour page.
 
 What elements and their names say decides first: text in menus, footers, adverts and
-the like goes, text in an article stays. The rest is compared with the page of the
-nearest URL on the same host that isn't a copy: lines that both pages have in the same
-order, found as their longest common subsequence, belong to the site and go too.
+the like goes. Each page is then compared with the page of the nearest URL on the same
+host that isn't a copy: lines that both pages have in the same order, found as their
+longest common subsequence, belong to the site and go too. Only paragraphs, headings and
+the like in an article stay even so, since two articles may quote the same text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import small_batches, stored
+from rivulet.llm.storage import small_batches, stored, with_likely
 from rivulet.llm.url_filter import url_host, url_path
 
 #: Comments, tags with their attributes, and declarations. What isn't closed reaches to the
@@ -47,6 +48,8 @@ SIDE_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb
     share-links sidebar-left sidebar-right site-footer site-navigation social-share sponsored-content widget-area""".split())
 #: With one of these, a name with "comments" in it tells a state of the page and holds no comments.
 STATES = frozenset("allowed closed disabled enabled has no off on open with without".split())
+#: Elements that in an article hold nothing but its text; menus and notices stand in others.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption td th dt dd".split())
 #: Elements that end an open one of the same kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
@@ -90,13 +93,20 @@ def _is_side(name: str, attributes: str, depth: int) -> bool:
 
 
 def page_lines(html: str) -> tuple[list[str], bool]:
-    """The text blocks of a page that may be main text, and whether they surely are.
+    """The text blocks of a page that may be main text, and whether an article holds them."""
+    lines, _, marked = page_blocks(html)
+    return lines, marked
+
+
+def page_blocks(html: str) -> tuple[list[str], list[bool], bool]:
+    """The text blocks of a page that may be main text, which of them are prose of an
+    article, and whether an article holds them.
 
     If the page has an article or main element with text, only that counts. What holds
     it is no side part, whatever its name. Comments and teasers can be articles too, so
     side parts with articles stay out if the page has an article elsewhere.
     """
-    lines: list[tuple[list[tuple[str, _Side | None]], int]] = []
+    lines: list[tuple[list[tuple[str, _Side | None]], int, bool]] = []
     parts: list[tuple[str, _Side | None]] = []
     stack: list[tuple[str, _Side | None, int]] = [("", None, OUTSIDE)]
     articles: list[tuple[_Side | None, int]] = []
@@ -106,7 +116,7 @@ def page_lines(html: str) -> tuple[list[str], bool]:
 
     def end_line() -> None:
         if parts:
-            lines.append((parts.copy(), stack[-1][2]))
+            lines.append((parts.copy(), stack[-1][2], stack[-1][0] in PROSE))
             parts.clear()
 
     while at < len(html):
@@ -156,24 +166,17 @@ def page_lines(html: str) -> tuple[list[str], bool]:
         for side, depth in articles:
             if depth or not has_main:
                 _take_in(side)
-    joined = [(" ".join(unescape("".join(text for text, side in line if not _left_out(side))).split()), depth) for line, depth in lines]
-    joined = [(text, depth) for text, depth in joined if text]
-    sure = [text for text, depth in joined if depth]
-    return sure or [text for text, _ in joined], bool(sure) or not joined
+    joined = [(" ".join(unescape("".join(text for text, side in line if not _left_out(side))).split()), depth, prose) for line, depth, prose in lines]
+    joined = [line for line in joined if line[0]]
+    marked = [line for line in joined if line[1]]
+    return [text for text, _, _ in marked or joined], [bool(depth and prose) for _, depth, prose in marked or joined], bool(marked) or not joined
 
 
 def _parsed(pages: pa.Array) -> pa.Array:
-    found = [page_lines(html or "") for html in pages.to_pylist()]
-    return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.bool_())],
-                                      names=["lines", "settled"])
-
-
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` without its longest common subsequence with ``other``."""
-    ids: dict[str, int] = {}
-    a, b = ([ids.setdefault(x, len(ids)) for x in some] for some in (lines, other))
-    shared = common_subsequence(a, b)
-    return [line for i, line in enumerate(lines) if i not in shared]
+    found = [page_blocks(html or "") for html in pages.to_pylist()]
+    lines, prose, marked = zip(*found, strict=True) if found else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(lines, pa.list_(pa.string())), pa.array(prose, pa.list_(pa.bool_())), pa.array(marked, pa.bool_())],
+                                      names=["lines", "prose", "marked"])
 
 
 def common_subsequence(a: list[int], b: list[int]) -> set[int]:
@@ -209,50 +212,49 @@ COPY = 0.95
 SALTS = 64
 
 
-def copies(lines: list[str], other: list[str]) -> bool:
-    """Whether two pages are the same but for little, such as a date or a counter."""
-    if lines == other:
-        return True
-    size = sum(map(len, lines)) + sum(map(len, other))
-    # No more can be shared than twice the shorter page.
-    if 2 * min(sum(map(len, lines)), sum(map(len, other))) < COPY * size:
-        return False
-    own = sum(map(len, without_shared(lines, other)))
-    return 2 * (sum(map(len, lines)) - own) >= COPY * size
+def shared_lines(page: dict, other: dict) -> set[int] | None:
+    """Places of the lines that two pages share, or None if they are copies: the same
+    but for little, such as a date or a counter."""
+    own, others = sum(page["sizes"]), sum(other["sizes"])
+    if page["ids"] == other["ids"]:
+        return None
+    shared = common_subsequence(page["ids"], other["ids"])
+    return None if 2 * sum(page["sizes"][i] for i in shared) >= COPY * (own + others) else shared
 
 
-def own_text(path: str, lines: list[str], others: list[dict]) -> str:
-    """``lines`` without those of the page whose path shares the longest start, copies aside."""
-    near = [p for p in others if not copies(lines, p["lines"])]
-    other = max(near, key=lambda p: len(os.path.commonprefix([p["path"], path])), default=None)
-    return "\n".join(without_shared(lines, other["lines"]) if other else lines)
+def kept_lines(page: dict, others: list[dict]) -> list[bool]:
+    """For each line, whether it stays after the comparison with the page whose path
+    shares the longest start, copies aside. An article never goes as a whole."""
+    near = [(other["path"], shared) for other in others if (shared := shared_lines(page, other)) is not None]
+    _, shared = max(near, key=lambda n: len(os.path.commonprefix([n[0], page["path"]])), default=("", set()))
+    kept = [prose or i not in shared for i, prose in enumerate(page["prose"])]
+    return kept if any(kept) or not page["marked"] else [True] * len(kept)
 
 
-def _own_texts(paths: pa.Array, lines: pa.Array, others: pa.Array) -> pa.Array:
-    rows = zip(paths.to_pylist(), lines.to_pylist(), others.to_pylist(), strict=True)
-    return pa.array([own_text(path, own, near or []) for path, own, near in rows], pa.string())
+def _kept(pages: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([kept_lines(page, near or []) for page, near in zip(pages.to_pylist(), others.to_pylist(), strict=True)], pa.list_(pa.bool_()))
 
 
 def neighbours(pages: DataFrame) -> DataFrame:
-    """For each host and ``content``, the pages before and after it in the order of paths.
+    """For each site and ``content``, the pages before and after it in the order of paths.
 
     Copies count once, where the first of them stands. All pages are sorted and numbered
-    together, so that a host with very many pages is spread over all tasks. Returns
-    near_host, near_content, near_salt (those in use) and ``others``.
+    together, so that a site with very many pages is spread over all tasks. Returns
+    near_site, near_content, near_salt (those in use) and ``others``.
     """
-    first = pages.groupBy("host", "content").agg(F.min(F.struct("path", "lines")).alias("first"), F.collect_set("salt").alias("salts"))
-    placed = stored(first.orderBy("host", "first.path", "content").withColumn("place", F.monotonically_increasing_id()), "page-order")
+    first = pages.groupBy("site", "content").agg(F.min(F.struct("path", "ids", "sizes")).alias("first"), F.collect_set("salt").alias("salts"))
+    placed = stored(first.orderBy("site", "first.path", "content").withColumn("place", F.monotonically_increasing_id()), "page-order")
     # The upper bits of a place are the partition; the rows before it make places consecutive.
     part = F.shiftright("place", 33)
     sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     numbered = placed.join(offsets, part == F.col("part")).withColumn("at", F.col("offset") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
-    told = numbered.select(F.explode(F.array(F.col("at") - 1, F.col("at") + 1)).alias("to"), F.col("host").alias("other_host"), F.col("first").alias("other"))
-    met = numbered.join(told, (F.col("at") == F.col("to")) & F.col("host").eqNullSafe(F.col("other_host")))
-    found = met.groupBy("at").agg(F.first("host").alias("near_host"), F.first("content").alias("near_content"),
+    told = numbered.select(F.explode(F.array(F.col("at") - 1, F.col("at") + 1)).alias("to"), F.col("site").alias("other_site"), F.col("first").alias("other"))
+    met = numbered.join(told, (F.col("at") == F.col("to")) & F.col("site").eqNullSafe(F.col("other_site")))
+    found = met.groupBy("at").agg(F.first("site").alias("near_site"), F.first("content").alias("near_content"),
                                   F.first("salts").alias("salts"), F.array_sort(F.collect_list("other")).alias("others"))
-    return found.select("near_host", "near_content", F.explode("salts").alias("near_salt"), "others")
+    return found.select("near_site", "near_content", F.explode("salts").alias("near_salt"), "others")
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -260,21 +262,29 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
 
     Every row stays; a null or empty page has an empty text. Character references are
     decoded and white space in a line is one space. A page without a neighbour on its
-    host, copies aside, keeps all lines that markup leaves. Pages that differ in numbers
+    host, copies aside, keeps all lines that markup leaves. Pages with an article are
+    compared with each other, and so are those without. Pages that differ in numbers
     only are copies. A column named text is replaced.
     """
     rest = [c for c in pages.columns if c.lower() not in (html.lower(), "text")]
-    parse = F.arrow_udf(_parsed, "struct<lines: array<string>, settled: boolean>")
+    parse = F.arrow_udf(_parsed, "struct<lines: array<string>, prose: array<boolean>, marked: boolean>")
     columns = F.struct(*[pages[c] for c in rest]).alias("page")
-    parsed = stored(small_batches(pages).select(columns, pages[url].alias("url"), parse(pages[html]).alias("p")).select("page", "url", "p.*"), "pages")
-    sure = parsed.where("settled").select("page", F.array_join("lines", "\n").alias("text"))
+    keyed = small_batches(pages).select(columns, pages[url].alias("url"), pages[html].alias("html"), F.xxhash64(pages[url], pages[html]).alias("key"))
+    # Pages are parsed again for their text: only hashes of lines are stored and sorted.
+    parsed = keyed.select("key", "url", parse("html").alias("p")).select("key", "url", "p.*").where(F.size("lines") > 0)
     content = F.xxhash64(F.regexp_replace(F.array_join("lines", "\n"), r"\b[0-9]+\b", ""))
-    open_ = parsed.where("not settled").select(
-        "page", "lines", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), content.alias("content"),
-        F.pmod(F.xxhash64("url", "lines", F.monotonically_increasing_id()), F.lit(SALTS)).alias("salt"))
-    open_ = stored(open_, "open-pages")
-    near = neighbours(open_)
-    same = (F.col("host") == F.col("near_host")) & (F.col("content") == F.col("near_content")) & (F.col("salt") == F.col("near_salt"))
-    text = F.arrow_udf(_own_texts, "string")("path", "lines", "others")
-    compared = open_.join(near, same, "left").select("page", text.alias("text"))
-    return sure.union(compared).select("page.*", "text")
+    hashed = stored(parsed.select(
+        "key", F.struct(url_host(F.col("url")).alias("host"), "marked").alias("site"), url_path(F.col("url")).alias("path"), content.alias("content"),
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("ids"), F.transform("lines", F.length).alias("sizes"), "prose", "marked",
+        F.pmod("key", F.lit(SALTS)).alias("salt")), "page-lines")
+    near = neighbours(hashed)
+    same = (F.col("site") == F.col("near_site")) & (F.col("content") == F.col("near_content")) & (F.col("salt") == F.col("near_salt"))
+    kept = F.arrow_udf(_kept, "array<boolean>")(F.struct("path", "ids", "sizes", "prose", "marked"), "others")
+    compared = hashed.join(near, same, "left").select("key", kept.alias("kept"))
+    cut = stored(compared.where(F.array_contains("kept", False)).dropDuplicates(["key"]), "cut-pages")
+    # Most pages stay as they are, so only the others are moved to their cuts.
+    found = with_likely(keyed, cut, "key")
+    whole = found.where("not likely").select("page", F.array_join(parse("html")["lines"], "\n").alias("text"))
+    stays = F.filter("lines", lambda line, at: F.coalesce(F.get("kept", at), F.lit(True)))
+    shorter = found.where("likely").select("page", "key", parse("html")["lines"].alias("lines")).join(cut, "key", "left")
+    return whole.union(shorter.select("page", F.array_join(stays, "\n").alias("text"))).select("page.*", "text")
