@@ -9,7 +9,7 @@ micro-batch boundaries (rows of a key arrive in order across batches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import int32_remainder
@@ -158,15 +158,14 @@ def finish_windows(open_windows: DataFrame) -> DataFrame:
 
 
 def top_rows(df: DataFrame, key: str, order: list[str], n: int) -> DataFrame:
-    """The last ``n`` rows per key in ``order``, by ``n`` rounds of a
-    mergeable max (no key is ever gathered into one task)."""
+    """The last ``n`` rows per key in ``order``; of rows equal in it, one.
+
+    Spark cuts every partition to its own last rows per key before it moves
+    any, so no key is ever gathered into one task."""
+    last = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+    picked = df.withColumn("_rank", F.dense_rank().over(last)).where(F.col("_rank") <= n)
     rec = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in df.columns if c not in order])
-    rest, picked = df, None
-    for _ in range(n):
-        top = rest.groupBy(key).agg(F.max(rec).alias("_top")).select("_top.*")
-        picked = top if picked is None else picked.unionByName(top)
-        rest = rest.join(top.select(key, *order), on=[key, *order], how="left_anti")
-    return picked.select(*df.columns)
+    return picked.groupBy(key, *order).agg(F.max(rec).alias("_top")).select("_top.*").select(*df.columns)
 
 
 READING_ROWS = "seq bigint, id string, timestamp bigint, temperature double"
@@ -193,8 +192,9 @@ def over_rows_step(preceding: int = 2, delay: int = 2, flush: bool = False):
             cands = cands.join(last, "id", "left").where(
                 F.col("_last").isNull() | (F.struct("timestamp", "seq") > F.col("_last"))).drop("_last")
         # candidates feed the released frames, the new tail and the pending
-        # rows: cache them once per micro-batch
-        cands = cands.persist()
+        # rows: cache them once per micro-batch, unless they are the batch itself,
+        # which is cached already
+        cached = [] if pending is None and tail is None else [cands.persist()]
         batch_max = _scalar(rows, F.max("timestamp"))
         new_max = max([x for x in (prev_max, batch_max) if x is not None], default=None)
         if flush:
@@ -210,7 +210,7 @@ def over_rows_step(preceding: int = 2, delay: int = 2, flush: bool = False):
         both = release if tail is None else release.unionByName(tail)
         new_tail = top_rows(both, "id", ["timestamp", "seq"], preceding)
         new_clock = spark.createDataFrame([(new_max,)], "max_ts bigint")
-        return {"rows": frames}, {"clock": new_clock, "pending": keep, "tail": new_tail}, [cands]
+        return {"rows": frames}, {"clock": new_clock, "pending": keep, "tail": new_tail}, cached
 
     return step
 

@@ -53,6 +53,15 @@ def test_global_watermark_scan_has_no_single_partition_pass_over_rows(spark, sf0
         assert "partial_max" in block.split("Exchange")[0] or "HashAggregate" in block.split("Exchange")[0]
 
 
+def test_last_rows_per_key_are_cut_before_the_shuffle(spark, sf001):
+    from rivulet.streaming.steps import top_rows
+
+    p = plan_of(top_rows(spark.read.parquet(f"{sf001}/sensor_readings.parquet"), "id", ["timestamp", "seq"], 2))
+    assert "Join" not in p and "WindowGroupLimit" in p.split("Exchange")[-1]
+    rows = spark.createDataFrame([(1, "a", 5), (2, "a", 5), (2, "a", 5), (3, "a", 4), (4, "b", 1)], "seq long, id string, timestamp long")
+    assert sorted(tuple(r) for r in top_rows(rows, "id", ["timestamp", "seq"], 2).collect()) == [(1, "a", 5), (2, "a", 5), (4, "b", 1)]
+
+
 def test_change_filters_reach_the_scan(spark, sf001):
     p = plan_of(cdc.cdc_typed_changelog(spark, sf001))
     assert "EqualTo(topic,plant.factory.tag)" in p
