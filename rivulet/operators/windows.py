Shuffle readings once for moving frames

Symptom: over_rows_count_avg moved every reading through three shuffles, and the rows grew on the way.
Evidence: Over 6 million readings (0.03 GB) it wrote 704 MB of shuffle and read 704 MB, with 18 million rows read and 2576 task seconds a GB. The rows were dealt by key and slice, then dealt again by a struct of the same two for the join; copies of the lagged values went along.
Fix: Deal the rows by that struct from the start, so the join with the neighbours' last values finds them in place. Only plain columns are shuffled, which lets both passes over the rows share one shuffle.
Effect: at 1 GB of input CPU 1541 -> 846 s, shuffle 8.26 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.38 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 344 -> 436 MB; at 6 GB of input CPU 7120 -> 3282 s, shuffle 49.81 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.27 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 554 -> 352 MB; with hot keys, at 1 GB of input CPU 1386 -> 778 s, shuffle 8.08 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.37 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -52,50 +52,45 @@ def over_rows_count_avg(df: DataFrame, preceding: int = 2, key: str = "id",
     """
     p = preceding
     o1, o2 = order
-    src = df.withColumn("_own", F.lit(True))
+    src = df
     if halo_rows is not None:
-        src = src.unionByName(halo_rows.select(*df.columns).withColumn("_own", F.lit(False)))
-    base = with_slice(src, o1, slices, width)
-    point = F.struct(F.col(o1).alias("o1"), F.col(o2).alias("o2"), F.col(value).alias("v"))
-    w = Window.partitionBy(key, SLICE).orderBy(o1, o2)
-    # lags and the "is last" lead share one window operator (one sort)
+        src = df.withColumn("_own", F.lit(True)).unionByName(
+            halo_rows.select(*df.columns).withColumn("_own", F.lit(False)))
+    # One struct deals the rows out, both for the windows and for the join with
+    # the halos (null keys included), so that the rows are shuffled only once.
+    group = F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")).alias("_gk")
+    base = with_slice(src, o1, slices, width).select(*[c for c in src.columns if c != key], group)
+    w = Window.partitionBy("_gk").orderBy(o1, o2)
+    # lags, the row's number and the "is last" lead share one window operator (one sort)
     rows = base.select(
-        "*", point.alias("_pt"),
+        "*", F.row_number().over(w).alias("_n"),
         F.lead(F.lit(1), 1).over(w).isNull().alias("_last"),
-        *[F.lag(point, j).over(w).alias(f"_lag{j}") for j in range(1, p + 1)],
-    ).withColumn("_gk", F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")))
-    # The last row of a slice carries the slice's last rows in its lags, so
+        *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, p + 1)],
+    )
+    # The last row of a slice carries the slice's last values in its lags, so
     # the tails come from the windowed rows themselves.
-    last_rows = [F.col(f"_lag{j}") for j in range(p - 1, 0, -1)] + [F.col("_pt")]
-    tails = rows.where(F.col("_last")).select(
-        key, SLICE, F.filter(F.array(*last_rows), lambda x: x.isNotNull()).alias("_tail"))
-    hw = Window.partitionBy(key).orderBy(SLICE).rowsBetween(-p, -1)
+    last_values = F.array(*[F.col(f"_lag{j}") for j in range(p - 1, 0, -1)], F.col(value))
+    in_tail = F.least(F.col("_n"), F.lit(p))
+    tails = rows.where(F.col("_last")).select("_gk", F.slice(last_values, -in_tail, in_tail).alias("_tail"))
+    hw = Window.partitionBy("_gk.k").orderBy("_gk.s").rowsBetween(-p, -1)
     halos = tails.select(
-        F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s")).alias("_gk"),
-        F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(hw))), 1, p).alias("_halo"),
-    )
+        "_gk", F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(hw))), 1, p).alias("_halo"))
     joined = rows.join(halos, on="_gk", how="left")
-    # rows before this one inside its slice: lags are filled from the nearest
-    # one outwards, so the first missing lag tells how many there are
-    in_slice = sum((F.col(f"_lag{j}").isNotNull().cast("int") for j in range(1, p + 1)), F.lit(0))
-    prev = []
-    for j in range(1, p + 1):
-        # the halo lists the rows before the slice, most recent first
-        from_halo = F.try_element_at(F.col("_halo"), (F.lit(j) - in_slice).cast("int"))
-        prev.append(F.when(F.col(f"_lag{j}").isNotNull(), F.col(f"_lag{j}")).otherwise(from_halo))
+    # the halo lists the values before the slice, most recent first
+    prev = [F.when(F.col("_n") > j, F.col(f"_lag{j}"))
+            .otherwise(F.try_element_at("_halo", F.lit(j + 1) - F.col("_n"))) for j in range(1, p + 1)]
     # oldest first, as a frame is accumulated
-    frame = list(reversed(prev)) + [F.col("_pt")]
-    cnt = sum((f.isNotNull().cast("bigint") for f in frame), F.lit(0).cast("bigint"))
-    vals = [F.when(f.isNotNull(), f["v"]) for f in frame]
+    vals = [*reversed(prev), F.col(value)]
+    cnt = F.least(F.col("_n") + F.size("_halo"), F.lit(p + 1)).cast("bigint")
     total = None
     for v in vals:
         total = v if total is None else F.when(total.isNull(), v).when(v.isNull(), total).otherwise(total + v)
     n_vals = sum((v.isNotNull().cast("bigint") for v in vals), F.lit(0).cast("bigint"))
-    out = joined.where("_own").select(
-        *[c for c in df.columns], cnt.alias("cnt"),
+    own = joined if halo_rows is None else joined.where("_own")
+    return own.select(
+        *[F.col("_gk.k").alias(c) if c == key else F.col(c) for c in df.columns], cnt.alias("cnt"),
         F.when(n_vals > 0, total / n_vals).alias("avg_temp"),
     )
-    return out
 
 
 OVER_ROWS_COUNT_AVG_SQL = """

@@ -46,6 +46,15 @@ def test_running_window_is_split_by_order_range(spark, sf001):
     assert not re.search(r"Exchange hashpartitioning\(id#\d+, \d+\)", p)
 
 
+def test_frames_shuffle_the_rows_once(spark, sf001):
+    df = readings.over_rows_count_avg(spark, sf001)
+    df.collect()
+    final = plan_of(df).split("\n+- == Initial Plan ==")[0]
+    # both passes over the rows read one shuffle, and the join keeps its partitioning
+    assert "ReusedExchange" in final
+    assert len(re.findall(r"FileScan parquet \[seq", final)) == 1
+
+
 def test_global_watermark_scan_has_no_single_partition_pass_over_rows(spark, sf001):
     p = plan_of(readings.late_rows(spark, sf001))
     # the only single-partition exchange carries one row per order range

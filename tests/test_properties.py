@@ -4,6 +4,9 @@ folds back to the plain aggregate, and repartitioning changes nothing."""
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -75,3 +78,23 @@ def test_frames_ignore_partitioning(spark, rows):
     b = sorted(tuple(r) for r in windows.over_rows_count_avg(df.repartition(5), slices=50)
                .select("seq", "cnt").collect())
     assert a == b
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 30)),
+                          st.one_of(st.none(), st.sampled_from([1.5, -2.0, 0.1, 0.3]))), max_size=30),
+       st.sampled_from([1, 2, 3]), st.sampled_from([1, 4, 50]))
+def test_frames_of_odd_rows_equal_brute_force(spark, rows, preceding, slices):
+    # null keys form one group, null times come first, null values count as rows only
+    got = windows.over_rows_count_avg(_df(spark, rows), preceding, slices=slices)
+    assert got.columns == ["seq", "id", "timestamp", "temperature", "cnt", "avg_temp"]
+    want, seen = {}, {}
+    for i, (k, t, v) in sorted(enumerate(rows), key=lambda r: (r[1][1] is not None, r[1][1] or 0, r[0])):
+        frame = seen.setdefault(k, [])
+        frame.append(v)
+        frame = frame[-preceding - 1:]
+        vals = [x for x in frame if x is not None]
+        # added up one by one, oldest first: sum() would round differently
+        mean = functools.reduce(operator.add, vals) / len(vals) if vals else None
+        want[i * 3 + 1] = (k, t, v, len(frame), mean)
+    assert {r.seq: tuple(r)[1:] for r in got.collect()} == want
