Add up words before the running word count

Symptom: running_word_count split the lines into one row per word, cached all of them and scanned them four times: for the bounds of the ranges, the sums per range, the running count and the counts to carry on. Every single word was also shuffled and sorted.
Evidence: Over 750,000 lines (0.03 GB, 9.8 million words) it took 2076 task seconds a GB and 264 MB of shuffle, 228 MB of that for single words. In a separate run, sorting them took up to 172 MB of memory in a task.
Fix: Add up the occurrences per word and range of lines while splitting, and cache only these 0.8 million sums. The running count and the carried counts both start from them; each sum then becomes one row per occurrence. The bounds come from the lines, not from the words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1073 -> 682 s, shuffle 2.45 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 478 -> 235 MB; at 6 GB of input CPU 4818 -> 2026 s, shuffle 13.20 -> 4.49 GB, spill 3.76 -> 0.00 GB, read 29.69 -> 16.34 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 508 -> 403 MB; with hot keys, at 1 GB of input CPU 1100 -> 672 s, shuffle 2.45 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.89 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 478 -> 235 MB.

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import java_split
-from rivulet.operators.scan import RunningAgg, running
+from rivulet.operators.scan import SLICE, RunningAgg, running, with_slice
 
 SPACE = " "
+#: Counts written out at a time, so that a very frequent word needs no long array.
+BLOCK = 10_000
 
 
 def tokenize_words(df: DataFrame, value: str = "value", line: str = "line_no") -> DataFrame:
@@ -39,18 +41,27 @@ def running_word_count(df: DataFrame, value: str = "value", line: str = "line_no
     """For every token occurrence, ``(word, count so far)`` in (line, position)
     order. A word with n occurrences yields counts 1..n.
 
-    The count is a running sum per word, computed in two phases over line
-    ranges, so the most frequent word does not land in a single task.
-    ``initial`` carries ``count`` per ``word`` from earlier input.
+    Occurrences are first added up per word and range of lines; only these
+    sums are sorted and run through, so the most frequent word does not land
+    in a single task. ``initial`` carries ``count`` per ``word`` from earlier
+    input.
     """
-    return running_count_of_tokens(tokenize_words(df, value, line), line, slices, initial)
+    return running_count_of_tokens(tokens_by_range(df, value, line, slices), initial)
 
 
-def running_count_of_tokens(tokens: DataFrame, line: str = "line_no", slices: int | None = None,
-                            initial: DataFrame | None = None) -> DataFrame:
-    """:func:`running_word_count` over rows already split into tokens
-    (``line_no, pos, word``)."""
-    res = running(tokens, ["word"], [line, "pos"],
-                  [RunningAgg("sum", F.lit(1).cast("bigint"), inclusive="count")],
-                  slices=slices, initial=initial)
-    return res.select("word", F.col("count").cast("bigint").alias("count"))
+def tokens_by_range(df: DataFrame, value: str = "value", line: str = "line_no",
+                    slices: int | None = None) -> DataFrame:
+    """Occurrences ``n`` per ``word`` and ``range`` of lines, numbered in line order."""
+    tokens = tokenize_words(with_slice(df, line, slices), value, SLICE)
+    return tokens.groupBy("word", F.col(SLICE).alias("range")).agg(F.sum("one").alias("n"))
+
+
+def running_count_of_tokens(tokens: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """:func:`running_word_count` over the result of :func:`tokens_by_range`."""
+    ends = running(tokens, ["word"], ["range"], [RunningAgg("sum", F.col("n"), inclusive="last")], width=1,
+                   initial=None if initial is None else initial.withColumnRenamed("count", "last"))
+    # a range with n occurrences that ends at count c holds the counts c - n + 1 to c
+    blocks = ends.select("word", "last", F.explode(
+        F.sequence(F.col("last") - F.col("n") + 1, F.col("last"), F.lit(BLOCK).cast("bigint"))).alias("first"))
+    return blocks.select("word", F.explode(
+        F.sequence("first", F.least(F.col("first") + BLOCK - 1, F.col("last")))).alias("count"))

@@ -95,11 +95,10 @@ def running_word_count_step():
 
     def step(batch, _batch_id, prev):
         st = prev.get("counts")
-        # lines are split once per micro-batch; counts and state both use it
-        toks = words.tokenize_words(batch).persist()
+        # lines are split once per micro-batch; counts and state both use the sums
+        toks = words.tokens_by_range(batch).persist()
         out = words.running_count_of_tokens(toks, initial=st)
-        new = key_totals(toks, ["word"], [RunningAgg("sum", F.lit(1).cast("bigint"), inclusive="count")],
-                         initial=st)
+        new = key_totals(toks, ["word"], [RunningAgg("sum", F.col("n"), inclusive="count")], initial=st)
         return {"rows": out}, {"counts": new}, [toks]
 
     return step

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rivulet.operators import words
 from rivulet.plans import lines, streams, text
 from tests.fixtures import write_tables
 
@@ -84,6 +85,18 @@ def test_running_word_count_counts_each_occurrence(spark, tmp_path):
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("slices", [1, 3, 50])
+def test_running_word_count_of_odd_lines_goes_on_from_earlier_counts(spark, slices):
+    # a very frequent word, lines with the same number, a blank, an all-space and a null line
+    rows = [(0, "a " * 25_000), (1, "a b"), (1, "a b"), (7, ""), (8, "  "), (9, None)]
+    lines_ = spark.createDataFrame(rows, "line_no bigint, value string")
+    before = spark.createDataFrame([("a", 4), ("z", 9)], "word string, count bigint")
+    got = words.running_word_count(lines_, slices=slices, initial=before)
+    assert sorted(tuple(r) for r in got.collect()) == \
+        [("", 1)] + [("a", n) for n in range(5, 25_007)] + [("b", 1), ("b", 2)]
+    assert words.running_word_count(lines_.limit(0), initial=before).count() == 0
+
+
 def test_echo_streams_keep_lines_verbatim(spark, tmp_path):
     notes = [(0, "d", " x "), (1, "d", ""), (2, "d", " x ")]
     d = write_tables(str(tmp_path / "e"), text=notes, sensor_lines=[

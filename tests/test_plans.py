@@ -32,6 +32,13 @@ def test_word_count_combines_before_the_shuffle(spark, sf001):
     assert "ReadSchema: struct<value:string>" in p
 
 
+def test_running_word_count_adds_up_tokens_before_the_shuffle(spark, sf001):
+    above = plan_of(text.running_word_count_batch(spark, sf001)).split("posexplode")[:-1]
+    assert above
+    for block in above:
+        assert "partial_sum" in block.split("Exchange hashpartitioning")[-1]
+
+
 def test_mean_in_sql_combines_before_the_shuffle(spark, sf001):
     p = plan_of(readings.avg_temp_udaf_sql(spark, sf001))
     assert "partial_avg" in p and "InPandas" not in p and "Python" not in p
