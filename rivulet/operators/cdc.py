Parse each change message once when releasing transactions

Symptom: cdc_whole_transactions_stream parsed the same messages again and again: a filter on the parsed transaction was moved below the parsing, once for messages outside of transactions and once for those inside. Markers were parsed again for the carried state.
Evidence: Over 719,409 messages (0.03 GB) it took 2055 task seconds a GB, 168 MB of shuffle and 0.24 GB of disk, with 6 sort-merge joins in the plans. Each parse also copied the row images, which nothing used.
Fix: Read only the transaction from a message, and cache the result before any filter on it. Messages and END markers are counted in one aggregation, cached too, which gives both the whole transactions and the announced counts to carry on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1098 -> 805 s, shuffle 1.92 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 7.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3704 -> 2677 s, shuffle 11.24 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 56.13 -> 41.92 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 109 -> 143 MB; with hot keys, at 1 GB of input CPU 1030 -> 809 s, shuffle 1.93 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 6.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -97,9 +97,12 @@ def envelope_schema(image_schema: T.StructType | None = None) -> T.StructType:
                          for f in ENVELOPE.fields])
 
 
-def envelope(value: Column, image_schema: T.StructType | None = None) -> Column:
-    """The change envelope of a JSON value, unwrapping an optional payload."""
+def envelope(value: Column, image_schema: T.StructType | None = None, fields: list[str] | None = None) -> Column:
+    """The change envelope of a JSON value, unwrapping an optional payload. With
+    ``fields`` only these are parsed, which spares copying the row images."""
     env = envelope_schema(image_schema)
+    if fields is not None:
+        env = T.StructType([env[name] for name in fields])
     w = F.from_json(value, T.StructType(env.fields + [T.StructField("payload", T.StringType())]))
     inner = F.from_json(w["payload"], env)
     plain = F.struct(*[w[f.name].alias(f.name) for f in env.fields])

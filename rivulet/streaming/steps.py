@@ -257,21 +257,25 @@ def whole_transactions_step(server: str = "plant"):
     from rivulet.operators import cdc
 
     def step(batch, _batch_id, prev):
-        data = cdc.data_messages(batch, server).withColumn("_txn", cdc.envelope(F.col("value"))["transaction"])
+        transaction = cdc.envelope(F.col("value"), fields=["transaction"])["transaction"]
+        data = cdc.data_messages(batch, server).withColumn("_txn", transaction)
         data = data.select(*cdc.MESSAGE_ID, F.col("_txn.id").alias("txn_id"), F.col("_txn.total_order").alias("txn_order"), "value")
         marker = batch.where(F.col("topic") == cdc.marker_topic(server)).select(F.from_json("value", cdc.MARKER).alias("m"))
         ends = marker.where("m.status = 'END' and m.id is not null").select(F.col("m.id").alias("txn_id"), F.col("m.event_count").alias("announced"))
-        inside = data.where("txn_id is not null")
         if prev.get("held") is not None:
-            inside = inside.unionByName(prev["held"])
+            data = data.unionByName(prev["held"])
             ends = ends.unionByName(prev["ends"])
-        inside = inside.persist()
-        ends = ends.groupBy("txn_id").agg(F.max("announced").alias("announced"))
-        arrived = inside.groupBy("txn_id").agg(F.count("*").alias("arrived"))
-        whole = ends.join(arrived, "txn_id").where("arrived = announced").select("txn_id").persist()
+        # cached before any filter on the transaction, so that each message is parsed once
+        data = data.persist()
+        inside = data.where("txn_id is not null")
+        arrived = inside.select("txn_id", F.lit(None).cast("bigint").alias("announced"), F.lit(False).alias("ended"))
+        known = arrived.unionByName(ends.withColumn("ended", F.lit(True))).groupBy("txn_id").agg(
+            F.count_if(~F.col("ended")).alias("arrived"), F.max("announced").alias("announced"), F.max("ended").alias("ended"))
+        known = known.withColumn("whole", F.expr("arrived > 0 and arrived <=> announced")).persist()
+        whole = known.where("whole").select("txn_id")
         released = data.where("txn_id is null").unionByName(inside.join(whole, "txn_id", "left_semi").select(*data.columns))
         held = inside.join(whole, "txn_id", "left_anti").select(*data.columns)
-        return {"rows": released}, {"held": held, "ends": ends.join(whole, "txn_id", "left_anti")}, [inside, whole]
+        return {"rows": released}, {"held": held, "ends": known.where("ended and not whole").select("txn_id", "announced")}, [data, known]
 
     return step
 

@@ -179,6 +179,31 @@ def test_whole_transactions_don_t_depend_on_micro_batches(spark, sf0001, scratch
     assert rows_of(parts) == rows_of(cdc_streams.cdc_whole_transactions_stream(spark, sf0001))
 
 
+def test_odd_messages_and_markers_of_transactions(spark, scratch):
+    # made-up messages: broken JSON, fields of a wrong type, a payload wrapper, an empty envelope
+    def data(offset: int, value: str | None) -> tuple:
+        return "plant.factory.tag", 0, offset, value
+
+    arrivals = [
+        [data(1, '{"op": "c", "transaction": {"id": "t1"}, "before": '), data(2, '{"ts_ms": "x", "source": 5, "transaction": {"id": "t1", "total_order": 1}}'),
+         data(3, '{"schema": {}, "payload": {"transaction": {"id": "t1", "total_order": 2}}}'), data(4, "{}"), data(5, None),
+         end(1, "t1", 5), end(2, "t1", 2), end(3, "none", 0), ("plant.transaction", 0, 4, '{"status": "END", "id": "open"}'),
+         ("plant.transaction", 0, 5, '{"status": "BEGIN", "id": "t2"}'), ("plant.transaction", 0, 6, '{"status": "END", "event_count": 1}')],
+        [change(7, "open"), change(8, "t1"), change(9, "t1"), change(10, "t1"), change(11, "")],
+    ]
+    seen = []
+    for number, rows in enumerate(arrivals):
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        df = df.withColumns({"timestamp": F.timestamp_seconds(F.lit(0)), "key": F.lit(None).cast("string")}).select(*CHANGE_LOG.names)
+        df.coalesce(1).write.parquet(f"{scratch}/in/change_log-{number}.parquet")
+        found = cdc_streams.cdc_whole_transactions_stream(spark, f"{scratch}/in", f"{scratch}/w")
+        seen.append(sorted((r.offset, r.txn_id, r.txn_order) for r in found.collect()))
+    passed = [(1, None, None), (4, None, None)]
+    assert seen == [passed, sorted([*passed, (2, "t1", 1), (3, "t1", 2), (8, "t1", 8), (9, "t1", 9), (10, "t1", 10), (11, None, None)])]
+    held = {r.txn_id: (r.arrived, r.announced) for r in cdc_streams.held_transactions(spark, f"{scratch}/w").collect()}
+    assert held == {"none": (0, 0), "open": (1, None)}
+
+
 # ---- highest values of rows that come and go ----------------------------------
 
 @pytest.mark.parametrize("slices", [1, 7])

@@ -83,6 +83,18 @@ def test_change_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(topic,plant.factory.tag)" in p
 
 
+def test_each_change_message_is_parsed_once(spark, sf001):
+    from rivulet.streaming.steps import whole_transactions_step
+
+    batch = spark.read.parquet(f"{sf001}/change_log.parquet")
+    outputs, states, cached = whole_transactions_step()(batch, 0, {})
+    for df in (outputs["rows"], states["held"]):
+        # a filter on the parsed transaction below the cache would parse the message again
+        assert not re.search("Filter .*payload", plan_of(df))
+    for df in cached:
+        df.unpersist()
+
+
 def test_topic_jobs_pass_their_connection_settings_on(spark, scratch, monkeypatch):
     from rivulet.plans import streams
 
